@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwise.operators import reports as r
+from lendwise.session import configure
 from lendwise.sources.tables import read_table
 
 
 def _read(spark: SparkSession, data_dir: str, *names: str, position: bool = False):
+    configure(spark)
     return [read_table(spark, data_dir, n, position=position) for n in names]
 
 

@@ -60,7 +60,8 @@ def materialize(df: DataFrame) -> DataFrame:
 def output_root(spark: SparkSession) -> str:
     """Root folder for tables a job writes when the caller passes no path.
 
-    ``lendwise.output.dir`` wins; otherwise a ``lendwise`` folder beside the checkpoints.
+    ``lendwise.output.dir`` wins; otherwise a ``lendwise-output`` folder beside the checkpoints,
+    or else in the session's warehouse folder.
     """
     value = spark.conf.get(OUTPUT_DIR_KEY, None)
     if value:
@@ -68,10 +69,7 @@ def output_root(spark: SparkSession) -> str:
     ckpt = checkpoint_dir(spark)
     if ckpt:
         return ckpt.rstrip("/") + "/lendwise-output"
-    raise RuntimeError(
-        f"No output folder: set {OUTPUT_DIR_KEY} or spark.checkpoint.dir to a shared folder, "
-        "or pass an explicit path"
-    )
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/lendwise-output"
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
