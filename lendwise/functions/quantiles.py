@@ -164,3 +164,89 @@ def iqr_fences(q1: float | None, q3: float | None, k: float = 1.5) -> tuple[floa
         return None, None
     iqr = q3 - q1
     return q1 - k * iqr, q3 + k * iqr
+
+
+def grouped_exact_quantiles(
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    probabilities: Sequence[float],
+    accuracy: int = DEFAULT_ACCURACY,
+) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per group, as rows ``(groups…, p, quantile)``.
+
+    The same two-pass band search as :func:`exact_quantiles`, with every step a Spark
+    aggregation keyed by the group, so neither a large group nor many groups pass through one
+    task or the driver. NULL group keys form a group. Small groups (fewer values than
+    ``accuracy``) search their whole range; larger ones a band 3/accuracy wide around each
+    probability, which covers ``percentile_approx``'s documented rank error of n/accuracy.
+    """
+    margin = 3.0 / accuracy
+    brackets = []
+    for p in probabilities:
+        brackets += [max(0.0, p - margin), min(1.0, p + margin)]
+    v = F.col(value).cast("double")
+    stats = df.groupBy(*groups).agg(
+        F.count(v).alias("_n"),
+        F.min(v).alias("_min"),
+        F.max(v).alias("_max"),
+        F.percentile_approx(v, brackets, accuracy).alias("_approx"),
+    ).filter(F.col("_n") > 0)
+    n = F.col("_n")
+    band_entries = []
+    for k, p in enumerate(probabilities):
+        pos = F.lit(p) * (n - F.lit(1))
+        i = F.floor(pos).cast("long")
+        small = n < F.lit(accuracy)
+        band_entries.append(
+            F.struct(
+                F.lit(k).alias("_k"),
+                F.lit(p).alias("p"),
+                F.when(small, F.col("_min")).otherwise(F.col("_approx")[2 * k]).alias("_low"),
+                F.when(small, F.col("_max")).otherwise(F.col("_approx")[2 * k + 1]).alias("_high"),
+                i.alias("_i"),
+                F.least(i + F.lit(1), n - F.lit(1)).alias("_j"),
+                (pos - i).alias("_t"),
+            )
+        )
+    bands = stats.select(*groups, F.inline(F.array(*band_entries)))
+    keyed = [F.col(f"l.{g}").eqNullSafe(F.col(f"b.{g}")) for g in groups]
+    cond = keyed[0]
+    for c in keyed[1:]:
+        cond = cond & c
+    joined = df.select(*groups, v.alias("_v")).filter(F.col("_v").isNotNull()).alias("l").join(
+        bands.alias("b"), cond
+    )
+    flag = F.when(F.col("_v") < F.col("_low"), 0).when(F.col("_v") <= F.col("_high"), 1)
+    flagged = joined.select(
+        *[F.col(f"b.{g}").alias(g) for g in groups],
+        "_k",
+        flag.alias("_flag"),
+        F.when(flag == 1, F.col("_v")).alias("_val"),
+    ).filter(F.col("_flag").isNotNull())
+    counted = flagged.groupBy(*groups, "_k", "_flag", "_val").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = (
+        Window.partitionBy(*groups, "_k")
+        .orderBy("_flag", "_val")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    ranked = counted.withColumn("_start", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+    keyed2 = [F.col(f"r.{g}").eqNullSafe(F.col(f"b.{g}")) for g in groups]
+    cond2 = (F.col("r._k") == F.col("b._k"))
+    for c in keyed2:
+        cond2 = cond2 & c
+    located = ranked.alias("r").join(bands.alias("b"), cond2).filter(F.col("r._flag") == 1)
+
+    def covers(idx):
+        return (F.col("_start") <= idx) & (F.col("_start") + F.col("_cnt") > idx)
+
+    picked = located.groupBy(*[F.col(f"b.{g}").alias(g) for g in groups], F.col("b._k").alias("_k")).agg(
+        F.first("b.p").alias("p"),
+        F.first("b._t").alias("_t"),
+        F.max(F.when(covers(F.col("b._i")), F.col("r._val"))).alias("_vi"),
+        F.max(F.when(covers(F.col("b._j")), F.col("r._val"))).alias("_vj"),
+    )
+    t = F.col("_t")
+    diff = F.col("_vj") - F.col("_vi")
+    lerp = F.when(t >= 0.5, F.col("_vj") - diff * (F.lit(1.0) - t)).otherwise(F.col("_vi") + diff * t)
+    return picked.select(*groups, "p", lerp.alias("quantile"))

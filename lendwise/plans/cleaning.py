@@ -63,13 +63,19 @@ def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.payment_summary(c.clean_payments(_raw(spark, data_dir, "payments")))
 
 
+def master_from(cleaned: dict[str, DataFrame]) -> DataFrame:
+    """The master table from already cleaned tables."""
+    return m.master_dataset(cleaned["loans"], cleaned["borrowers"], cleaned["payments"])
+
+
 def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master table computed from the raw tables (not written)."""
-    return m.master_dataset(
-        c.clean_loans(_raw(spark, data_dir, "loans")),
-        c.clean_borrowers(_raw(spark, data_dir, "borrowers")),
-        c.clean_payments(_raw(spark, data_dir, "payments")),
-    )
+    cleaned = {
+        "loans": c.clean_loans(_raw(spark, data_dir, "loans")),
+        "borrowers": c.clean_borrowers(_raw(spark, data_dir, "borrowers")),
+        "payments": c.clean_payments(_raw(spark, data_dir, "payments")),
+    }
+    return master_from(cleaned)
 
 
 def master_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
