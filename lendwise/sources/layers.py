@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendwise.session import output_root
 
-LAYERS = ("raw", "cleaned", "reporting")
+LAYERS = ("raw", "cleaned", "reporting", "quality", "operational", "exports", "models")
 
 
 def source_tag(data_dir: str) -> str:
