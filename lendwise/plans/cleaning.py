@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendwise.operators import cleaning as c
 from lendwise.operators import master as m
 from lendwise.session import configure
+from lendwise.sources.files import path_exists, source_fingerprint, write_text
 from lendwise.sources.layers import layer_path, write_table
 from lendwise.sources.tables import read_table
 
@@ -20,7 +21,7 @@ def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name, position=True)
 
 
-def cleaned_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def compute_cleaned(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The four cleaned tables, computed from the raw tables (not written)."""
     return {
         "borrowers": c.clean_borrowers(_raw(spark, data_dir, "borrowers")),
@@ -30,6 +31,33 @@ def cleaned_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
+SNAPSHOT_TABLES = ("borrowers", "branches", "loans", "payments", "master")
+
+
+def cleaned_snapshot(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The cleaned layer (four tables and the master) of the source's current version.
+
+    Built once per source version and stored under the cleaned layer, keyed by a fingerprint
+    of the source files; later jobs read the stored tables, as reports read the cleaned files.
+    """
+    configure(spark)
+    version = source_fingerprint(spark, data_dir)[:16]
+    base = layer_path(spark, "cleaned", f"snapshot-{version}", data_dir)
+    marker = f"{base}/_COMPLETE"
+    if not path_exists(spark, marker):
+        cleaned = compute_cleaned(spark, data_dir)
+        written = {k: write_table(v, f"{base}/{k}") for k, v in cleaned.items()}
+        write_table(master_from(written), f"{base}/master")
+        write_text(spark, marker, version)
+    return {k: spark.read.parquet(f"{base}/{k}") for k in SNAPSHOT_TABLES}
+
+
+def cleaned_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The four cleaned tables of the source's current version (see :func:`cleaned_snapshot`)."""
+    snap = cleaned_snapshot(spark, data_dir)
+    return {k: snap[k] for k in ("borrowers", "branches", "loans", "payments")}
+
+
 def _write(spark: SparkSession, df: DataFrame, table: str, data_dir: str) -> DataFrame:
     return write_table(df, layer_path(spark, "cleaned", table, data_dir))
 
@@ -69,19 +97,15 @@ def master_from(cleaned: dict[str, DataFrame]) -> DataFrame:
 
 
 def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master table computed from the raw tables (not written)."""
-    cleaned = {
-        "loans": c.clean_loans(_raw(spark, data_dir, "loans")),
-        "borrowers": c.clean_borrowers(_raw(spark, data_dir, "borrowers")),
-        "payments": c.clean_payments(_raw(spark, data_dir, "payments")),
-    }
-    return master_from(cleaned)
+    """The master table of the source's current version (see :func:`cleaned_snapshot`)."""
+    return cleaned_snapshot(spark, data_dir)["master"]
 
 
 def master_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the per-loan master table of cleaned loans, borrowers, payment summary
     and risk features."""
-    return _write(spark, master_table(spark, data_dir), "master", data_dir)
+    cleaned = compute_cleaned(spark, data_dir)
+    return _write(spark, master_from(cleaned), "master", data_dir)
 
 
 def cleaning_fences_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ present), so a rerun over the same input replaces rather than duplicates.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from lendwise.operators import updates as u
 from lendwise.operators import warehouse as w
 from lendwise.schema import KEYS, RAW_SCHEMAS
 from lendwise.session import configure
-from lendwise.sources.files import path_exists, read_text, write_csv, write_text
+from lendwise.sources.files import path_exists, read_text, source_fingerprint, write_csv, write_text
 from lendwise.sources.layers import layer_path, source_tag, write_table
 from lendwise.sources.tables import read_table
 
@@ -151,21 +150,6 @@ def export_cleaned_csv(spark: SparkSession, data_dir: str, root: str | None = No
 # ---------------------------------------------------------------------------------------------
 
 
-def source_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Names, sizes and modification times of the source files: a changed source reruns all."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for name in RAW_SCHEMAS:
-        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
-        fs = path.getFileSystem(conf)
-        it = fs.listFiles(path, True)
-        while it.hasNext():
-            st = it.next()
-            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()
-
-
 def warehouse_refresh(
     spark: SparkSession, data_dir: str, root: str | None = None, resume: bool = True
 ) -> DataFrame:
