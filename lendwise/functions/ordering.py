@@ -5,7 +5,9 @@
 * :func:`global_row_number` numbers rows in a total order without a single-partition window:
   rows are range-partitioned and sorted, each partition counts its rows, the per-partition
   offsets (one row per partition) are summed and broadcast, and a row's position is its
-  partition's offset plus its index inside the partition.
+  partition's offset plus its index inside the partition. The partitioned rows are
+  materialised once before counting: range bounds are sampled per evaluation, so counting
+  and numbering must read the same partitioned copy.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendwise.session import materialize
 from lendwise.sources.tables import POSITION
 
 ROW_NUMBER = "_row_number"
@@ -46,7 +49,7 @@ def global_row_number(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    ranged = materialize(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())

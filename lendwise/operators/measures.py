@@ -134,12 +134,15 @@ def _join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
 
 def evaluate_measures(
     star: Star,
-    measures: Sequence[str] = MEASURES,
+    measures: Sequence[str] | None = None,
     by: Sequence[str] = (),
     filters: Mapping[str, Sequence] | None = None,
 ) -> DataFrame:
     """One row per combination of ``by`` keys present in the filtered facts, one column per
-    measure. ``filters`` maps a slicer to the values it keeps (None keeps NULL)."""
+    measure. ``filters`` maps a slicer to the values it keeps (None keeps NULL). By default all
+    measures are evaluated; year-over-year growth only when ``Year`` is a group key."""
+    if measures is None:
+        measures = [m for m in MEASURES if m != "yoy_loan_growth" or "Year" in by]
     unknown = [k for k in list(by) + list(filters or {}) if k not in SLICERS]
     if unknown:
         raise ValueError(f"unknown slicers {unknown}; choose from {SLICERS}")
