@@ -651,7 +651,7 @@ def payment_gaps(payments: DataFrame) -> DataFrame:
     dates = dates.withColumn("previous_date", F.lag("Payment_Date").over(w))
     joined = rows.join(
         dates.withColumnRenamed("Loan_ID", "d_loan").withColumnRenamed("Payment_Date", "d_date"),
-        F.col("Loan_ID").eqNullSafe(F.col("d_loan")) & (F.col("Payment_Date") == F.col("d_date")),
+        F.col("Loan_ID").eqNullSafe(F.col("d_loan")) & F.col("Payment_Date").eqNullSafe(F.col("d_date")),
     )
     previous = F.when(F.col(POSITION) == F.col("first_row"), F.col("previous_date")).otherwise(
         F.col("Payment_Date")

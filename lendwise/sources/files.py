@@ -1,7 +1,8 @@
 """Headed CSV folders for downstream tools, and small filesystem helpers.
 
 CSV is written with a header line; fields containing the delimiter, quotes or line breaks are
-quoted with inner quotes doubled; blanks are kept (Spark trims them by default). Reading a
+quoted with inner quotes doubled; blanks are kept (Spark trims them by default); NULL is
+written as ``\\N`` so that it stays distinct from an empty string (written ``""``). Reading a
 folder back with the table's schema returns the same rows, Unicode and blanks included.
 """
 
@@ -20,8 +21,7 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
@@ -96,3 +96,8 @@ def source_fingerprint(
             st = it.next()
             parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()
+
+
+def write_metrics(df: DataFrame, path: str) -> None:
+    """Replace the JSON-lines folder at ``path`` with one record per row of ``df``."""
+    df.coalesce(1).write.mode("overwrite").json(path)
