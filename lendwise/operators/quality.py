@@ -156,6 +156,11 @@ def quarantine(table: str, df: DataFrame, violations: DataFrame) -> tuple[DataFr
     A row is rejected when its own per-row rules fail, its key is duplicated, or one of its
     references is an orphan; its rejection reasons are listed in ``Violations``.
     """
+    return split_marked(mark_violations(table, df, violations))
+
+
+def mark_violations(table: str, df: DataFrame, violations: DataFrame) -> DataFrame:
+    """``df`` with ``Violations``: the rules each row breaks (empty when it passes)."""
     key = KEYS[table]
     checks = _row_checks(table)
     own = F.array_compact(
@@ -170,7 +175,11 @@ def quarantine(table: str, df: DataFrame, violations: DataFrame) -> tuple[DataFr
     )
     marked = df.withColumn("_own", own).join(keyed, key, "left")
     reasons = F.array_union(F.col("_own"), F.coalesce(F.col("_keyed"), F.array().cast("array<string>")))
-    marked = marked.withColumn("Violations", reasons).drop("_own", "_keyed")
+    return marked.withColumn("Violations", reasons).drop("_own", "_keyed")
+
+
+def split_marked(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(passing rows unchanged, rejected rows with their Violations)."""
     passing = marked.filter(F.size("Violations") == 0).drop("Violations")
     rejected = marked.filter(F.size("Violations") > 0)
     return passing, rejected

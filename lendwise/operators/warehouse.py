@@ -147,7 +147,10 @@ def _headline(customers: DataFrame, loans: DataFrame, payments: DataFrame) -> Da
         F.count_if(F.col("Approval_Status") == APPROVED).cast("double").alias("approved_loans"),
         F.count_if(F.col("Default_Status") == DEFAULTED).cast("double").alias("defaulted_loans"),
     )
-    p = payments.agg(F.sum("Payment_Amount").cast("double").alias("revenue"))
+    # Summed as fixed-point decimals, so the total does not depend on summation order.
+    p = payments.agg(
+        F.sum(F.col("Payment_Amount").cast("decimal(30,8)")).cast("double").alias("revenue")
+    )
     return c.crossJoin(l_).crossJoin(p)
 
 

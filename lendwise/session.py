@@ -46,12 +46,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several later jobs.
 
-    With a checkpoint folder configured the rows are written there and the lineage is cut, so a
-    lost executor does not force the upstream shuffles to run again. Without one the rows are
-    persisted in memory and on local disk and recomputed from lineage if an executor is lost.
+    With a checkpoint folder configured the rows are written there as a Parquet table and read
+    back, which cuts the lineage: a lost executor does not force the upstream shuffles to run
+    again, and later scans are columnar. Without one the rows are persisted in memory and on
+    local disk and recomputed from lineage if an executor is lost.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    ckpt = checkpoint_dir(df.sparkSession)
+    if ckpt:
+        path = f"{ckpt.rstrip('/')}/lendwise-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
     persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
     persisted.count()
     return persisted
