@@ -183,3 +183,25 @@ def split_marked(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
     passing = marked.filter(F.size("Violations") == 0).drop("Violations")
     rejected = marked.filter(F.size("Violations") > 0)
     return passing, rejected
+
+
+def type_violations(table: str, text: DataFrame) -> DataFrame:
+    """Values of a text extract (every column a string, as read from CSV) that do not fit the
+    declared type: a non-empty value whose cast yields NULL (bad number, date, timestamp, or a
+    decimal beyond its precision). One row per broken value, rule ``type``."""
+    key = KEYS[table]
+    entries = []
+    for field in RAW_SCHEMAS[table].fields:
+        if field.dataType.simpleString() == "string":
+            continue
+        raw = F.col(field.name)
+        fits = F.trim(raw).try_cast(field.dataType)
+        broken = raw.isNotNull() & (F.trim(raw) != "") & fits.isNull()
+        entries.append(F.when(broken, F.struct(F.lit("type").alias("rule"), F.lit(field.name).alias("column_name"))))
+    flagged = text.select(
+        F.trim(F.col(key)).try_cast("bigint").alias("key"),
+        F.array_compact(F.array(*entries)).alias("_v"),
+    )
+    return flagged.select(F.lit(table).alias("table_name"), F.inline("_v"), "key").select(
+        "table_name", "rule", "column_name", "key"
+    )
