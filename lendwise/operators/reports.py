@@ -726,3 +726,32 @@ def top_branch_portfolios(
         .orderBy(F.desc("Collected_Amount"), F.asc("Branch_ID"))
         .limit(k)
     )
+
+
+def vintage_default_rates(loans: DataFrame) -> DataFrame:
+    """Approved loans, defaults and default rate (percent) per application year and loan type:
+    how each yearly cohort of approvals has performed."""
+    return (
+        loans.filter(is_approved())
+        .groupBy(F.year("Application_Date").alias("Vintage_Year"), "Loan_Type")
+        .agg(
+            F.count(F.lit(1)).alias("Approved_Loans"),
+            F.count_if(is_defaulted()).alias("Defaulted_Loans"),
+        )
+        .withColumn("Default_Rate", pct("Defaulted_Loans", "Approved_Loans"))
+        .orderBy(F.asc_nulls_first("Vintage_Year"), F.asc_nulls_first("Loan_Type"))
+    )
+
+
+def payment_status_mix(payments: DataFrame) -> DataFrame:
+    """Payments and amount per payment month and status as delivered, with each status's share
+    (percent) of the month's payments."""
+    counts = payments.groupBy(
+        F.date_format("Payment_Date", MONTH_FORMAT).alias("Payment_Month"), "Payment_Status"
+    ).agg(
+        F.count(F.lit(1)).alias("Payments"),
+        _as_double(F.sum("Payment_Amount")).alias("Amount"),
+    )
+    # One row per month and status after aggregation; the month total is a small window.
+    month = Window.partitionBy("Payment_Month")
+    return counts.withColumn("Share", pct("Payments", F.sum("Payments").over(month)))

@@ -167,3 +167,13 @@ def top_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_branch_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 branch portfolios with the highest collections."""
     return r.top_branch_portfolios(*_read(spark, data_dir, "branches", "loans", "payments"))
+
+
+def vintage_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate of approved loans per application year and loan type."""
+    return r.vintage_default_rates(*_read(spark, data_dir, "loans"))
+
+
+def payment_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments, amount and share per payment month and status."""
+    return r.payment_status_mix(*_read(spark, data_dir, "payments"))

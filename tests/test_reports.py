@@ -39,6 +39,8 @@ REPORTS = [
     "exposure_by_risk_bucket",
     "top_customer_profiles",
     "top_branch_portfolios",
+    "vintage_default_rates",
+    "payment_status_mix",
 ]
 
 
