@@ -1,111 +1,125 @@
 """Cleaning jobs: the cleaned layer, the payment summary and the per-loan master table.
 
-Each job reads the raw tables from ``data_dir``, writes its table to the cleaned layer (see
-:mod:`lendwise.sources.layers`) and returns the written table.
+Each cleaned table is computed once per version of its source files and stored in the cleaned
+layer (see :func:`cleaned_table`); every job that needs it, including the master table, the
+reporting star, the statistics and the models, reads the stored table, as the lender's
+reports read the cleaned files.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwise.operators import cleaning as c
 from lendwise.operators import master as m
 from lendwise.session import configure
-from lendwise.sources.files import path_exists, source_fingerprint, write_text
+from lendwise.sources.files import path_exists, read_text, source_fingerprint, write_text
 from lendwise.sources.layers import layer_path, write_table
 from lendwise.sources.tables import read_table
 
+CLEANERS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "borrowers": c.clean_borrowers,
+    "branches": c.clean_branches,
+    "loans": c.clean_loans,
+    "payments": c.clean_payments,
+}
+
 
 def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     configure(spark)
     return read_table(spark, data_dir, name, position=True)
 
 
-def compute_cleaned(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The four cleaned tables, computed from the raw tables (not written)."""
-    return {
-        "borrowers": c.clean_borrowers(_raw(spark, data_dir, "borrowers")),
-        "branches": c.clean_branches(_raw(spark, data_dir, "branches")),
-        "loans": c.clean_loans(_raw(spark, data_dir, "loans")),
-        "payments": c.clean_payments(_raw(spark, data_dir, "payments")),
-    }
+def _stored(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    sources: Sequence[str],
+    build: Callable[[], DataFrame],
+) -> DataFrame:
+    """The table ``name`` of the cleaned layer for the current version of ``sources``: built
+    and written once, then read.
 
+    A builder writes into a folder of its own and then publishes it in the completion marker,
+    so readers never see a half-written table and two concurrent builders never overwrite
+    each other's files.
+    """
+    configure(spark)
+    version = source_fingerprint(spark, data_dir, sources)[:16]
+    base = layer_path(spark, "cleaned", f"{name}-{version}", data_dir)
+    marker = f"{base}/_COMPLETE"
+    if path_exists(spark, marker):
+        return spark.read.parquet(read_text(spark, marker).strip())
+    data = f"{base}/data-{uuid.uuid4().hex[:12]}"
+    written = write_table(build(), data)
+    write_text(spark, marker, data)
+    return written
 
-SNAPSHOT_TABLES = ("borrowers", "branches", "loans", "payments", "master")
 
+def compute_cleaned(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The four cleaned tables computed from the raw tables (nothing stored)."""
+    return {name: clean(_raw(spark, data_dir, name)) for name, clean in CLEANERS.items()}
 
-def cleaned_snapshot(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The cleaned layer (four tables and the master) of the source's current version.
 
-    Built once per source version and stored under the cleaned layer, keyed by a fingerprint
-    of the source files; later jobs read the stored tables, as reports read the cleaned files.
-    """
-    configure(spark)
-    version = source_fingerprint(spark, data_dir)[:16]
-    base = layer_path(spark, "cleaned", f"snapshot-{version}", data_dir)
-    marker = f"{base}/_COMPLETE"
-    if not path_exists(spark, marker):
-        cleaned = compute_cleaned(spark, data_dir)
-        written = {k: write_table(v, f"{base}/{k}") for k, v in cleaned.items()}
-        write_table(master_from(written), f"{base}/master")
-        write_text(spark, marker, version)
-    return {k: spark.read.parquet(f"{base}/{k}") for k in SNAPSHOT_TABLES}
+def cleaned_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One cleaned table (borrowers, branches, loans or payments) of the current source."""
+    return _stored(spark, data_dir, name, [name], lambda: CLEANERS[name](_raw(spark, data_dir, name)))
 
 
 def cleaned_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The four cleaned tables of the source's current version (see :func:`cleaned_snapshot`)."""
-    snap = cleaned_snapshot(spark, data_dir)
-    return {k: snap[k] for k in ("borrowers", "branches", "loans", "payments")}
+    """The four cleaned tables of the current source."""
+    return {name: cleaned_table(spark, data_dir, name) for name in CLEANERS}
+
+
+def master_from(cleaned: dict[str, DataFrame]) -> DataFrame:
+    """The master table from cleaned tables."""
+    return m.master_dataset(cleaned["loans"], cleaned["borrowers"], cleaned["payments"])
 
 
-def _write(spark: SparkSession, df: DataFrame, table: str, data_dir: str) -> DataFrame:
-    return write_table(df, layer_path(spark, "cleaned", table, data_dir))
+def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master table of the current source, built from the stored cleaned tables."""
+    sources = ("borrowers", "loans", "payments")
+    return _stored(
+        spark,
+        data_dir,
+        "master",
+        sources,
+        lambda: master_from({name: cleaned_table(spark, data_dir, name) for name in sources}),
+    )
 
 
 def clean_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate, impute and cap raw borrower records into the cleaned borrowers table."""
-    df = c.clean_borrowers(_raw(spark, data_dir, "borrowers"))
-    return _write(spark, df, "borrowers", data_dir)
+    return cleaned_table(spark, data_dir, "borrowers")
 
 
 def clean_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate, impute and cap raw loan applications into the cleaned loans table."""
-    df = c.clean_loans(_raw(spark, data_dir, "loans"))
-    return _write(spark, df, "loans", data_dir)
+    return cleaned_table(spark, data_dir, "loans")
 
 
 def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate, fill and cap raw payment records into the cleaned payments table."""
-    df = c.clean_payments(_raw(spark, data_dir, "payments"))
-    return _write(spark, df, "payments", data_dir)
+    return cleaned_table(spark, data_dir, "payments")
 
 
 def clean_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate the branch list into the cleaned branches table."""
-    df = c.clean_branches(_raw(spark, data_dir, "branches"))
-    return _write(spark, df, "branches", data_dir)
+    return cleaned_table(spark, data_dir, "branches")
 
 
 def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per loan: payment count, total cleaned amount, paid and late-or-missed counts."""
-    return m.payment_summary(c.clean_payments(_raw(spark, data_dir, "payments")))
-
-
-def master_from(cleaned: dict[str, DataFrame]) -> DataFrame:
-    """The master table from already cleaned tables."""
-    return m.master_dataset(cleaned["loans"], cleaned["borrowers"], cleaned["payments"])
-
-
-def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master table of the source's current version (see :func:`cleaned_snapshot`)."""
-    return cleaned_snapshot(spark, data_dir)["master"]
+    return m.payment_summary(cleaned_table(spark, data_dir, "payments"))
 
 
 def master_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the per-loan master table of cleaned loans, borrowers, payment summary
     and risk features."""
-    cleaned = compute_cleaned(spark, data_dir)
-    return _write(spark, master_from(cleaned), "master", data_dir)
+    return master_table(spark, data_dir)
 
 
 def cleaning_fences_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from lendwise.operators import master as m
 from lendwise.operators import quality as q
 from lendwise.operators import updates as u
 from lendwise.operators import warehouse as w
+from lendwise.plans.cleaning import cleaned_tables, master_table
 from lendwise.schema import KEYS, RAW_SCHEMAS
 from lendwise.session import configure, materialize
 from lendwise.sources.files import path_exists, read_text, source_fingerprint, write_csv, write_text
@@ -128,16 +129,8 @@ def export_cleaned_csv(spark: SparkSession, data_dir: str, root: str | None = No
     """Export the four cleaned tables and the master table as headed CSV folders, replacing
     earlier output; returns rows written per table."""
     configure(spark)
-    raw = {t: read_table(spark, data_dir, t, position=True) for t in ("borrowers", "branches", "loans", "payments")}
-    cleaned = {
-        "clean_borrowers": c.clean_borrowers(raw["borrowers"]),
-        "clean_branches": c.clean_branches(raw["branches"]),
-        "clean_loans": c.clean_loans(raw["loans"]),
-        "clean_payments": c.clean_payments(raw["payments"]),
-    }
-    cleaned["master_dataset"] = m.master_dataset(
-        cleaned["clean_loans"], cleaned["clean_borrowers"], cleaned["clean_payments"]
-    )
+    cleaned = {f"clean_{k}": v for k, v in cleaned_tables(spark, data_dir).items()}
+    cleaned["master_dataset"] = master_table(spark, data_dir)
     report = []
     for name, df in cleaned.items():
         path = layer_path(spark, "exports", name, data_dir, root)

@@ -9,15 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwise.operators import warehouse as w
-from lendwise.plans.cleaning import cleaned_snapshot
+from lendwise.plans.cleaning import cleaned_tables, master_table
 from lendwise.sources.layers import layer_path, write_table
 
 
 def star_from_raw(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFrame], w.Star]:
     """The star over the source's cleaned layer (built once per source version)."""
-    snap = cleaned_snapshot(spark, data_dir)
-    cleaned = {k: snap[k] for k in ("borrowers", "branches", "loans", "payments")}
-    return cleaned, w.build_star(cleaned, snap["master"])
+    cleaned = cleaned_tables(spark, data_dir)
+    return cleaned, w.build_star(cleaned, master_table(spark, data_dir))
 
 
 def _write(spark: SparkSession, df: DataFrame, table: str, data_dir: str) -> DataFrame:
