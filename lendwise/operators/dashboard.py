@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.functions.quantiles import grouped_exact_quantiles
+from lendwise.functions.rows import combine_one_row, scalar
 from lendwise.operators.warehouse import Star
 from lendwise.schema import APPROVED, DEFAULTED, HIGH_RISK_CATEGORIES
 
@@ -50,7 +51,7 @@ def executive_kpis(star: Star) -> DataFrame:
         F.avg("Customer_Risk_Score").alias("Avg_Risk_Score"),
     )
     revenue = star.fact_payments.agg(F.sum("Payment_Amount").cast("double").alias("Revenue"))
-    return customers.crossJoin(loans).crossJoin(revenue).select(
+    return combine_one_row(customers, loans, revenue).select(
         F.col("Total_Customers").cast("bigint"),
         F.col("Total_Loans").cast("bigint"),
         ratio_or_zero("_approved", "Total_Loans").alias("Approval_Rate"),
@@ -287,8 +288,10 @@ def revenue_per_branch(star: Star) -> DataFrame:
     per_year = star.fact_payments.groupBy(F.year("Payment_Date").alias("Year")).agg(
         F.sum("Payment_Amount").cast("double").alias("Revenue")
     )
-    branches = star.dim_branches.agg(F.count_distinct("Branch_ID").alias("Branches"))
-    joined = _calendar_years(star).join(per_year, "Year", "left").crossJoin(branches)
+    branches = scalar(star.dim_branches.agg(F.count_distinct("Branch_ID").alias("n")), "n")
+    joined = _calendar_years(star).join(per_year, "Year", "left").withColumn(
+        "Branches", F.lit(branches).cast("bigint")
+    )
     per_branch = (
         F.when(F.col("Revenue").isNull(), F.lit(None).cast("double"))
         .when(F.col("Branches") == 0, F.lit(0.0))
@@ -357,16 +360,20 @@ def kpis_by_loan_type(star: Star) -> DataFrame:
         F.avg("Payment_Compliance_Score").alias("Compliance_Score"),
     )
     revenue = revenue_by_loan_type(star)
-    customers = star.dim_customers.agg(
-        F.count_distinct("Customer_ID").alias("Total_Customers"),
-        F.avg("Credit_Score").alias("Avg_Credit_Score"),
-    )
-    branches = star.dim_branches.agg(F.count_distinct("Branch_ID").alias("_branches"))
+    # Customer and branch figures are not sliced by loan type: two bounded statistics.
+    whole = combine_one_row(
+        star.dim_customers.agg(
+            F.count_distinct("Customer_ID").alias("customers"),
+            F.avg("Credit_Score").alias("score"),
+        ),
+        star.dim_branches.agg(F.count_distinct("Branch_ID").alias("branches")),
+    ).collect()[0]
     j = (
         per_type.join(revenue, per_type["Loan_Type"].eqNullSafe(revenue["Loan_Type"]), "left")
         .drop(revenue["Loan_Type"])
-        .crossJoin(customers)
-        .crossJoin(branches)
+        .withColumn("Total_Customers", F.lit(whole["customers"]).cast("bigint"))
+        .withColumn("Avg_Credit_Score", F.lit(whole["score"]).cast("double"))
+        .withColumn("_branches", F.lit(whole["branches"]).cast("bigint"))
     )
     return j.select(
         "Loan_Type",
@@ -389,10 +396,13 @@ def kpis_by_approval_status(star: Star) -> DataFrame:
     """Loan KPIs per approval status; the approved-loans measure overrides the status slice,
     so it is the same on every row and the approval rate can exceed 1."""
     per_status = star.fact_loans.groupBy("Approval_Status").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(defaulted()).alias("d")
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(defaulted()).alias("d"),
+        F.count_if(approved()).alias("_a"),
     )
-    overall = star.fact_loans.agg(F.count_if(approved()).alias("a"))
-    return per_status.crossJoin(overall).select(
+    # One row per status after aggregation, so the all-status total is a small window.
+    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return per_status.withColumn("a", F.sum("_a").over(everything)).select(
         "Approval_Status",
         F.col("n").cast("bigint").alias("Total_Loans"),
         F.col("a").cast("bigint").alias("Approved_Loans"),

@@ -65,40 +65,43 @@ def credit_score_histogram(master: DataFrame, bins: int = 30) -> DataFrame:
     """Equal-width histogram of the credit score over all applications; empty bins kept.
 
     Bins span the smallest to largest score (widened by ±0.5 when they are equal), are closed
-    on the left, and the last bin also holds the maximum. The range comes from one small
-    aggregate joined back, so the whole job stays lazy and distributed.
+    on the left, and the last bin also holds the maximum. The range is one small aggregate
+    brought to the driver; binning and counting stay distributed.
     """
     scores = master.select(F.col("Credit_Score").cast("double").alias("s")).filter(
         F.col("s").isNotNull()
     )
-    span = scores.agg(F.min("s").alias("lo0"), F.max("s").alias("hi0")).select(
-        F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
-        F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
-    )
-    width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
+    span = scores.agg(F.min("s").alias("lo"), F.max("s").alias("hi")).collect()[0]
+    spark = master.sparkSession
+    empty_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("Bin"))
+    if span["lo"] is None:
+        return empty_bins.select(
+            "Bin",
+            F.lit(None).cast("double").alias("Bin_Start"),
+            F.lit(None).cast("double").alias("Bin_End"),
+            F.lit(0).cast("bigint").alias("Applications"),
+        )
+    lo, hi = float(span["lo"]), float(span["hi"])
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    width = (hi - lo) / bins
 
     def edge(i):
-        return F.col("lo") + i * width
+        return F.lit(lo) + i * F.lit(width)
 
-    raw = F.floor((F.col("s") - F.col("lo")) * (F.lit(float(bins)) / (F.col("hi") - F.col("lo"))))
+    raw = F.floor((F.col("s") - F.lit(lo)) * F.lit(bins / (hi - lo)))
     idx = F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))
     idx = F.when(F.col("s") < edge(idx), idx - 1).otherwise(idx)
     idx = F.when((F.col("s") >= edge(idx + 1)) & (idx != bins - 1), idx + 1).otherwise(idx)
     counts = (
-        scores.crossJoin(F.broadcast(span))
-        .select((F.least(F.greatest(idx, F.lit(0)), F.lit(bins - 1)) + 1).cast("int").alias("Bin"))
+        scores.select((F.least(F.greatest(idx, F.lit(0)), F.lit(bins - 1)) + 1).cast("int").alias("Bin"))
         .groupBy("Bin")
         .agg(F.count(F.lit(1)).alias("Applications"))
     )
-    all_bins = (
-        master.sparkSession.range(1, bins + 1)
-        .select(F.col("id").cast("int").alias("Bin"))
-        .crossJoin(F.broadcast(span))
-    )
-    return all_bins.join(counts, "Bin", "left").select(
+    return empty_bins.join(counts, "Bin", "left").select(
         "Bin",
-        (F.col("lo") + (F.col("Bin") - 1) * width).alias("Bin_Start"),
-        F.when(F.col("Bin") == bins, F.col("hi")).otherwise(F.col("lo") + F.col("Bin") * width).alias("Bin_End"),
+        (F.lit(lo) + (F.col("Bin") - 1) * F.lit(width)).alias("Bin_Start"),
+        F.when(F.col("Bin") == bins, F.lit(hi)).otherwise(F.lit(lo) + F.col("Bin") * F.lit(width)).alias("Bin_End"),
         F.coalesce("Applications", F.lit(0)).cast("bigint").alias("Applications"),
     )
 

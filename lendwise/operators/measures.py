@@ -123,7 +123,9 @@ def _aggregate(tables, base: Base, name: str, by: Sequence[str], filters) -> tup
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     if not keys:
-        return left.crossJoin(right)
+        # A measure no group key reaches is one bounded value, the same on every row.
+        row = right.collect()[0]
+        return left.select("*", *[F.lit(row[c]).alias(c) for c in right.columns])
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
     for k in keys:

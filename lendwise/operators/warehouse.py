@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.functions import features as feat
+from lendwise.functions.rows import combine_one_row
 from lendwise.schema import APPROVED, DEFAULTED
 
 FACT_LOAN_COLUMNS = (
@@ -151,7 +152,7 @@ def _headline(customers: DataFrame, loans: DataFrame, payments: DataFrame) -> Da
     p = payments.agg(
         F.sum(F.col("Payment_Amount").cast("decimal(30,8)")).cast("double").alias("revenue")
     )
-    return c.crossJoin(l_).crossJoin(p)
+    return combine_one_row(c, l_, p)
 
 
 KPI_NAMES = ("customers", "loans", "approved_loans", "defaulted_loans", "revenue")
