@@ -21,7 +21,7 @@ from lendwise.operators import updates as u
 from lendwise.operators import warehouse as w
 from lendwise.plans.cleaning import cleaned_tables, master_table
 from lendwise.schema import KEYS, RAW_SCHEMAS
-from lendwise.session import configure, materialize
+from lendwise.session import configure
 from lendwise.sources.files import path_exists, read_text, source_fingerprint, write_csv, write_text
 from lendwise.sources.layers import layer_path, source_tag, write_table
 from lendwise.sources.tables import read_table
@@ -58,9 +58,9 @@ def data_quality_violations(spark: SparkSession, data_dir: str, root: str | None
         q.data_quality_violations(tables), layer_path(spark, "quality", "violations", data_dir, root)
     )
     for t in q.CHECKED_TABLES:
-        # One evaluation per table: rows are marked once and split on the stored copy.
-        marked = materialize(q.mark_violations(t, tables[t], report))
-        passing, rejected = q.split_marked(marked)
+        # Marking is a scan plus a join with the small per-key part of the written report, so
+        # each split recomputes it rather than storing a third copy of the table.
+        passing, rejected = q.quarantine(t, tables[t], report)
         write_table(passing, layer_path(spark, "quality", f"{t}_accepted", data_dir, root))
         write_table(rejected, layer_path(spark, "quality", f"{t}_rejected", data_dir, root))
     return report
