@@ -1,0 +1,71 @@
+"""Property: on random small borrower tables with repeated keys, NULLs, outliers and accented
+names, Spark's cleaning equals the pandas rules row for row."""
+
+from __future__ import annotations
+
+import decimal
+import os
+import tempfile
+import unicodedata
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+from lendwise.operators import cleaning
+from lendwise.sources.tables import read_table
+from tests import pandas_reference as ref
+from tests.compare import normalise
+
+# Made-up borrower attributes for generated test rows.
+NAMES = ["Ana", "José", unicodedata.normalize("NFD", "Zoë"), " Bo ", "LI"]
+ARROW_SCHEMA = pa.schema(
+    [
+        ("Customer_ID", pa.int64()),
+        ("Name", pa.string()),
+        ("Age", pa.int32()),
+        ("Gender", pa.string()),
+        ("Marital_Status", pa.string()),
+        ("Education", pa.string()),
+        ("Occupation", pa.string()),
+        ("Annual_Income", pa.decimal128(12, 2)),
+        ("Credit_Score", pa.int32()),
+        ("City", pa.string()),
+        ("State", pa.string()),
+    ]
+)
+
+rows = st.lists(
+    st.tuples(
+        st.integers(1, 12),
+        st.sampled_from(NAMES),
+        st.one_of(st.none(), st.integers(0, 150)),
+        st.sampled_from(["Male", "Female", " Female", "M"]),
+        st.one_of(st.none(), st.sampled_from(["Married", "Single"])),
+        st.sampled_from(["Graduate", "Doctorate"]),
+        st.one_of(st.none(), st.sampled_from(["Salaried", "Retired"])),
+        st.one_of(st.none(), st.integers(0, 5_000_000).map(lambda c: decimal.Decimal(c) / 100)),
+        st.one_of(st.none(), st.integers(0, 999)),
+        st.one_of(st.none(), st.sampled_from(["lyston", "Korford"])),
+        st.sampled_from(["Koshmir", "KOSHMIR", "Eldapur "]),
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(data=rows)
+def test_clean_borrowers_matches_pandas(spark, data):
+    folder = tempfile.mkdtemp(prefix="borrowers-")
+    cols = list(zip(*data))
+    table = pa.table([pa.array(c, type=f.type) for c, f in zip(cols, ARROW_SCHEMA)], schema=ARROW_SCHEMA)
+    pq.write_table(table, os.path.join(folder, "borrowers.parquet"))
+    got = cleaning.clean_borrowers(read_table(spark, folder, "borrowers", position=True)).collect()
+    want = ref.clean_borrowers(folder)
+    expected = [
+        tuple(None if v != v else v for v in rec)
+        for rec in want[[f.name for f in ARROW_SCHEMA]].astype(object).itertuples(index=False)
+    ]
+    assert normalise(got) == normalise(expected)
