@@ -111,8 +111,14 @@ def append_audit(spark: SparkSession, changes: DataFrame, path: str) -> DataFram
     return spark.read.parquet(path)
 
 
-def audit_default_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log every default-status change the update feed makes, as the audit trail."""
+def audit_default_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Log every default-status change the update feed makes: append them to the loan_audit
+    table (a rerun on the same feed adds nothing) and return the table."""
+    return write_default_audit(spark, data_dir, root)
+
+
+def compute_default_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit trail of the feed, numbered from 1, without writing it."""
     loans, updates = _loans_and_updates(spark, data_dir)
     return u.audit_default_changes(loans, updates)
 
