@@ -137,3 +137,40 @@ def file_position_literal():
     from pyspark.sql import functions as F
 
     return F.struct(F.lit("loans").alias("file"), F.lit(0).cast("long").alias("row"))
+
+
+def test_update_stream_restart_applies_each_update_once(spark, scratch_dir):
+    loans = spark.createDataFrame(
+        [
+            (1, 1, 1, Decimal("1000.00"), 12, Decimal("10.00"), "Home", dt.date(2023, 1, 1), "Approved", "No Default"),
+            (2, 1, 1, Decimal("500.00"), 6, Decimal("9.00"), "Auto", dt.date(2023, 2, 1), "Pending", "Not Applicable"),
+        ],
+        "Loan_ID long, Customer_ID long, Branch_ID long, Loan_Amount decimal(12,2), Loan_Term int, "
+        "Interest_Rate decimal(5,2), Loan_Type string, Application_Date date, Approval_Status string, "
+        "Default_Status string",
+    ).withColumn(POSITION, file_position_literal())
+    target = keep_first(loans, "Loan_ID")
+    landing, out, ck = f"{scratch_dir}/u2", f"{scratch_dir}/u2out", f"{scratch_dir}/u2ck"
+    # Made-up feed: loan 1 defaults, then cures; loan 2 is approved; one update has no time.
+    feed = [
+        [(1, None, "Approved", "Default", ts(3)), (2, None, "Approved", "No Default", ts(4))],
+        [(1, Decimal("8.50"), "Approved", "No Default", ts(8)), (2, None, "Approved", None, None)],
+    ]
+    spark.createDataFrame(feed[0], LOAN_UPDATES).coalesce(1).write.parquet(f"{landing}/arrival=00000")
+    q = lu.start_update_stream(spark, target, landing, out, ck)
+    q.processAllAvailable()
+    q.stop()
+    spark.createDataFrame(feed[1], LOAN_UPDATES).coalesce(1).write.parquet(f"{landing}/arrival=00001")
+    q = lu.start_update_stream(spark, target, landing, out, ck)
+    q.processAllAvailable()
+    q.stop()
+    current = {r.Loan_ID: (r.Interest_Rate, r.Approval_Status, r.Default_Status) for r in lu.read_current_loans(spark, target, out).collect()}
+    assert current == {1: (Decimal("8.50"), "Approved", "No Default"), 2: (Decimal("9.00"), "Approved", "No Default")}
+    audit = [(r.Audit_ID, r.Loan_ID, r.Old_Default_Status, r.New_Default_Status) for r in lu.read_audit_trail(spark, out).collect()]
+    assert sorted(audit) == [
+        (1, 1, "No Default", "Default"),
+        (2, 2, "Not Applicable", "No Default"),
+        (3, 1, "Default", "No Default"),
+    ]
+    rejects = spark.read.parquet(f"{out}/rejects").collect()
+    assert [(r.Loan_ID, r.Reason) for r in rejects] == [(2, "no_time")]
