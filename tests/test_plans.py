@@ -42,3 +42,23 @@ def test_deciles_use_no_single_partition_window(spark, sf_small):
     plan = _plan(reports.credit_score_deciles(spark, sf_small))
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
     assert "Window [ntile" not in plan
+
+
+def test_facts_are_aggregated_before_the_dimension_join(spark, sf_small):
+    plan = _plan(reports.approval_rate_by_state(spark, sf_small))
+    join_at = plan.find("Join")
+    # The per-borrower partial aggregate of loans sits below the join with borrowers.
+    assert "partial_count" in plan[join_at:]
+
+
+def test_branch_list_is_broadcast(spark, sf_small):
+    plan = _plan(reports.branch_npa_ratio(spark, sf_small))
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_gaps_window_runs_over_distinct_dates(spark, sf_small):
+    plan = _plan(reports.payment_gaps(spark, sf_small))
+    window_at = plan.find("Window [lag")
+    assert window_at >= 0
+    # Below the window: the aggregate to one row per (loan, date), not the payment rows.
+    assert "Aggregate" in plan[window_at:]
