@@ -36,6 +36,7 @@ def _star(spark, loans, payments=(), customers=(), branches=()):
     return Star(fact_loans, fact_payments, dim_customers, dim_branches, cal, spark.range(0).selectExpr("1 as Loan_Type_Key", "'' as Loan_Type"))
 
 
+# Made-up loans, borrowers and payments for hand-checked cases.
 def _loan(i, status, default="No Default", year=2020, cust=1, branch=1, amount=100.0, ltype="Home", risk="Low Risk"):
     return (i, cust, branch, ltype, dt.date(year, 1, 1), status, default, amount, risk, 50.0, 0.0)
 
