@@ -1,7 +1,8 @@
 """Order-dependent building blocks that stay distributed.
 
-* :func:`keep_first` keeps the first delivered row per key with a grouped min over an ordered
-  struct, so map-side partial aggregation combines a hot key before the shuffle.
+* :func:`keep_first` keeps the first delivered row per key with ``row_number() = 1`` over the
+  delivery position; Spark plans this with a partial per-key limit before the shuffle
+  (``WindowGroupLimit``), so a hot key is cut to one row per map task before it moves.
 * :func:`global_row_number` numbers rows in a total order without a single-partition window:
   rows are range-partitioned and sorted, each partition counts its rows, the per-partition
   offsets (one row per partition) are summed and broadcast, and a row's position is its
@@ -30,12 +31,12 @@ def keep_first(df: DataFrame, key: str | Sequence[str], order: str = POSITION) -
     NULL keys form one group. The output keeps the input's columns, without ``order``.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    others = [c for c in df.columns if c not in keys and c != order]
-    first = df.groupBy(*keys).agg(
-        F.min(F.struct(F.col(order).alias("_order"), *[F.col(c) for c in others])).alias("_first")
+    first = Window.partitionBy(*keys).orderBy(F.col(order))
+    return (
+        df.withColumn("_first", F.row_number().over(first))
+        .filter(F.col("_first") == 1)
+        .select(*[c for c in df.columns if c != order])
     )
-    out = first.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in others])
-    return out.select(*[c for c in df.columns if c != order])
 
 
 def global_row_number(
