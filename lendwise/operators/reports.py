@@ -584,31 +584,20 @@ def first_defaulted_loan(loans: DataFrame) -> DataFrame:
     """Each borrower's defaulted loan with the earliest application date (NULL first), then the
     smallest Loan_ID, then the earliest delivered row.
 
-    A min over an ordered struct per Customer_ID: a hash aggregate with map-side combining, so a
-    borrower with very many loans never lands whole in one task.
+    ``row_number() = 1`` per Customer_ID: Spark keeps only each borrower's first row in every
+    map task before the shuffle (a partial per-key limit), so a borrower with very many loans
+    never moves whole.
     """
     if POSITION not in loans.columns:
         raise ValueError("first_defaulted_loan needs loans read with position=True")
-    best = (
-        loans.filter(is_defaulted())
-        .groupBy("Customer_ID")
-        .agg(
-            F.min(
-                F.struct(
-                    F.col("Application_Date").isNotNull().alias("dated"),
-                    F.col("Application_Date"),
-                    F.col("Loan_ID"),
-                    F.col(POSITION),
-                    F.col("Loan_Amount"),
-                )
-            ).alias("first")
-        )
+    earliest = Window.partitionBy("Customer_ID").orderBy(
+        F.asc_nulls_first("Application_Date"), F.asc("Loan_ID"), F.asc(POSITION)
     )
-    return best.select(
-        "Customer_ID",
-        F.col("first.Loan_ID").alias("Loan_ID"),
-        F.col("first.Application_Date").alias("Application_Date"),
-        F.col("first.Loan_Amount").alias("Loan_Amount"),
+    return (
+        loans.filter(is_defaulted())
+        .withColumn("_first", F.row_number().over(earliest))
+        .filter(F.col("_first") == 1)
+        .select("Customer_ID", "Loan_ID", "Application_Date", "Loan_Amount")
     )
 
 
