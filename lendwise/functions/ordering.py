@@ -91,3 +91,49 @@ def ntile_from_position(position: Column, total: Column, n: int) -> Column:
         .otherwise(r + _div(position - big, q) + F.lit(1))
         .cast("int")
     )
+
+
+def previous_in_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    output: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``output``: ``value`` of the previous row of the same key in ``order`` (NULL on a
+    key's first row), like ``lag`` over ``partitionBy(keys).orderBy(order)``, without putting a
+    whole key in one task.
+
+    Rows are range-partitioned on (keys, order) and the partitioned copy is materialised, so a
+    key with very many rows spans several partitions. The lag runs per (partition, key); the
+    first row of a key in a partition takes the last value of the same key in its nearest
+    earlier partition, from a table with one row per (partition, key).
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = [*keys, *order]
+    ranged = materialize(
+        df.repartitionByRange(n, *[F.col(c) for c in cols])
+        .sortWithinPartitions(*cols)
+        .withColumn("_part", F.spark_partition_id())
+    )
+    local = Window.partitionBy("_part", *keys).orderBy(*order)
+    marked = ranged.withColumn("_local_prev", F.lag(value).over(local)).withColumn(
+        "_local_first", F.row_number().over(local) == 1
+    )
+    tails = ranged.groupBy("_part", *keys).agg(
+        F.max(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))).alias("_tail")
+    )
+    # The same key's tail in its nearest earlier partition: a window over at most one row per
+    # partition for each key.
+    before = Window.partitionBy(*keys).orderBy("_part")
+    carried = tails.select(
+        "_part", *keys, F.lag(F.col("_tail._v")).over(before).alias("_carried")
+    )
+    cond = F.col("m._part") == F.col("c._part")
+    for k in keys:
+        cond = cond & F.col(f"m.{k}").eqNullSafe(F.col(f"c.{k}"))
+    joined = marked.alias("m").join(carried.alias("c"), cond, "left")
+    previous = F.when(F.col("m._local_first"), F.col("c._carried")).otherwise(F.col("m._local_prev"))
+    return joined.select(*[F.col(f"m.{c}") for c in df.columns], previous.alias(output))

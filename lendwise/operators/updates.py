@@ -10,10 +10,10 @@ table, which is what makes the writes idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwise.functions.ordering import global_row_number, keep_first
+from lendwise.functions.ordering import global_row_number, keep_first, previous_in_key
 from lendwise.schema import AUDIT_NOTE
 from lendwise.sources.tables import POSITION
 
@@ -85,8 +85,7 @@ def default_status_changes(loans: DataFrame, updates: DataFrame) -> DataFrame:
 
     Per loan the non-NULL statuses form a sequence: the loan's own status first, then each
     update's in order. A change is an update whose status differs from the one before it in
-    that sequence; the first status after a NULL start sets the status without a change. The
-    window runs per loan over its own updates only.
+    that sequence; the first status after a NULL start sets the status without a change.
     """
     target = target_loans(loans)
     valid = applicable_updates(target, updates).filter(F.col("Default_Status").isNotNull())
@@ -105,8 +104,9 @@ def default_status_changes(loans: DataFrame, updates: DataFrame) -> DataFrame:
         F.col(POSITION),
     )
     seq = starts.unionByName(steps)
-    w = Window.partitionBy("Loan_ID").orderBy("is_update", "Changed_At", POSITION)
-    with_prev = seq.withColumn("previous", F.lag("status").over(w))
+    # The previous status per loan, computed so that a loan with very many updates is spread
+    # over several tasks.
+    with_prev = previous_in_key(seq, ["Loan_ID"], ["is_update", "Changed_At", POSITION], "status", "previous")
     return with_prev.filter(
         (F.col("is_update") == 1) & F.col("previous").isNotNull() & (F.col("status") != F.col("previous"))
     ).select(

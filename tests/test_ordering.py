@@ -39,3 +39,17 @@ def test_keep_first_takes_the_earliest_position(spark):
     df = spark.createDataFrame(rows, "k long, v string, _position long")
     got = {(r.k, r.v) for r in keep_first(df, "k").collect()}
     assert got == {(1, "early"), (2, None), (None, "x")}
+
+
+def test_previous_in_key_matches_lag_with_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from lendwise.functions.ordering import previous_in_key
+
+    rnd = random.Random(5)
+    # Key 1 holds most rows, so it spans several range partitions.
+    rows = [(1 if i % 3 else rnd.randint(2, 40), rnd.randint(0, 500), i, rnd.choice("abc")) for i in range(4000)]
+    df = spark.createDataFrame(rows, "k int, t int, pos int, v string")
+    got = previous_in_key(df, ["k"], ["t", "pos"], "v", "prev", partitions=7)
+    want = df.withColumn("prev", F.lag("v").over(Window.partitionBy("k").orderBy("t", "pos")))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
