@@ -9,6 +9,8 @@
   partition's offset plus its index inside the partition. The partitioned rows are
   materialised once before counting: range bounds are sampled per evaluation, so counting
   and numbering must read the same partitioned copy.
+* :func:`previous_in_key` is ``lag`` within a key that stays correct and parallel when one key
+  holds a large share of the rows.
 """
 
 from __future__ import annotations
