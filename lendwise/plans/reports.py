@@ -177,3 +177,10 @@ def vintage_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments, amount and share per payment month and status."""
     return r.payment_status_mix(*_read(spark, data_dir, "payments"))
+
+
+def branch_portfolio_per_loan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branch summary with each loan row counted once: approved amount and mean approved rate
+    without the once-per-payment repetition of the standing report."""
+    branches, loans, payments = _read(spark, data_dir, "branches", "loans", "payments")
+    return r.branch_portfolio_summary(branches, loans, payments, per_loan=True)

@@ -41,6 +41,7 @@ REPORTS = [
     "top_branch_portfolios",
     "vintage_default_rates",
     "payment_status_mix",
+    "branch_portfolio_per_loan",
 ]
 
 
