@@ -744,3 +744,32 @@ def payment_status_mix(payments: DataFrame) -> DataFrame:
     # One row per month and status after aggregation; the month total is a small window.
     month = Window.partitionBy("Payment_Month")
     return counts.withColumn("Share", pct("Payments", F.sum("Payments").over(month)))
+
+
+def payment_schedule_gaps(payments: DataFrame) -> DataFrame:
+    """Per loan with payments: first and last payment month, months spanned, months with at
+    least one payment row, and Missing_Months, the calendar months in between without any —
+    a repayment-gap signal that does not rely on status labels.
+
+    One aggregation per loan (the distinct-month count is planned as a two-step aggregate, so
+    a loan with a very large share of the payments is combined before it is shuffled).
+    """
+    month = F.trunc(F.col("Payment_Date"), "month")
+    per_loan = (
+        payments.filter(F.col("Loan_ID").isNotNull() & F.col("Payment_Date").isNotNull())
+        .groupBy("Loan_ID")
+        .agg(
+            F.min(month).alias("first"),
+            F.max(month).alias("last"),
+            F.count_distinct(month).alias("Paid_Months"),
+        )
+    )
+    spanned = (F.months_between("last", "first").cast("int") + F.lit(1)).cast("bigint")
+    return per_loan.select(
+        "Loan_ID",
+        F.date_format("first", MONTH_FORMAT).alias("First_Month"),
+        F.date_format("last", MONTH_FORMAT).alias("Last_Month"),
+        spanned.alias("Months_Spanned"),
+        F.col("Paid_Months").cast("bigint").alias("Paid_Months"),
+        (spanned - F.col("Paid_Months")).cast("bigint").alias("Missing_Months"),
+    )

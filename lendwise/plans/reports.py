@@ -184,3 +184,8 @@ def branch_portfolio_per_loan(spark: SparkSession, data_dir: str) -> DataFrame:
     without the once-per-payment repetition of the standing report."""
     branches, loans, payments = _read(spark, data_dir, "branches", "loans", "payments")
     return r.branch_portfolio_summary(branches, loans, payments, per_loan=True)
+
+
+def payment_schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months without any payment between each loan's first and last payment month."""
+    return r.payment_schedule_gaps(*_read(spark, data_dir, "payments"))

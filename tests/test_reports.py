@@ -42,6 +42,7 @@ REPORTS = [
     "vintage_default_rates",
     "payment_status_mix",
     "branch_portfolio_per_loan",
+    "payment_schedule_gaps",
 ]
 
 
