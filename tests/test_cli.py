@@ -11,3 +11,9 @@ def test_cli_lists_every_job_and_runs_one(spark, sf_small, scratch_dir):
     assert "cleaned_tables" not in names and "star_from_raw" not in names
     assert main(["approval_rate_by_state", sf_small, "--output", f"{scratch_dir}/out", "--format", "json"]) == 0
     assert spark.read.json(f"{scratch_dir}/out").count() > 0
+
+
+def test_every_reference_sql_names_a_job():
+    from lendwise.plans.sql import available
+
+    assert set(available()) <= set(jobs())
