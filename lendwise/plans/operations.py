@@ -51,21 +51,30 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str, root: str | None = Non
 
 def data_quality_violations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """List every constraint violation in the raw tables, write the report, and quarantine
-    offending rows to a rejected table per source (passing rows go to an accepted table)."""
+    offending rows: each source is written once, partitioned into ``Status=accepted`` (rows
+    unchanged) and ``Status=rejected`` (with their ``Violations``)."""
     configure(spark)
     tables = {t: read_table(spark, data_dir, t) for t in q.CHECKED_TABLES}
     report = write_table(
         q.data_quality_violations(tables), layer_path(spark, "quality", "violations", data_dir, root)
     )
     for t in q.CHECKED_TABLES:
-        # Marking is a scan plus a join with the small per-key part of the written report, so
-        # each split recomputes it rather than storing a third copy of the table.
-        passing, rejected = q.quarantine(t, tables[t], report)
-        write_table(passing, layer_path(spark, "quality", f"{t}_accepted", data_dir, root))
-        write_table(rejected, layer_path(spark, "quality", f"{t}_rejected", data_dir, root))
+        marked = q.mark_violations(t, tables[t], report)
+        status = F.when(F.size("Violations") == 0, "accepted").otherwise("rejected")
+        marked.withColumn("Status", status).write.mode("overwrite").partitionBy("Status").parquet(
+            layer_path(spark, "quality", f"{t}_checked", data_dir, root)
+        )
     return report
 
 
+def quarantined(spark: SparkSession, data_dir: str, table: str, root: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows as delivered, rejected rows with Violations) of one checked source."""
+    checked = spark.read.parquet(layer_path(spark, "quality", f"{table}_checked", data_dir, root))
+    accepted = checked.filter(F.col("Status") == "accepted").drop("Status", "Violations")
+    rejected = checked.filter(F.col("Status") == "rejected").drop("Status")
+    return accepted, rejected
+
+
 def _loans_and_updates(spark: SparkSession, data_dir: str):
     configure(spark)
     return (
