@@ -91,3 +91,16 @@ def test_refresh_reconciles_and_resumes(spark, odd_dir, scratch_dir):
 def test_reconciliation_is_zero(spark, odd_dir):
     rows = warehouse.reconcile_kpis(spark, odd_dir).collect()
     assert len(rows) == 5 and all(r.Difference == 0 for r in rows)
+
+
+def test_measure_growth_by_year_matches_the_growth_dataset(spark):
+    loans, i = [], 0
+    for year, n in ((2019, 2), (2020, 3), (2021, 1), (2022, 4)):
+        for _ in range(n):
+            loans.append(_loan(i, "Approved", year=year))
+            i += 1
+    star = _star(spark, loans)
+    by_year = {r.Year: r.yoy_loan_growth for r in ms.evaluate_measures(star, by=["Year"]).collect()}
+    growth = {r.Year: r.YoY_Growth for r in d.yoy_loan_growth(star).collect()}
+    assert by_year == {y: g for y, g in growth.items() if y in by_year}
+    assert by_year[2020] == 0.5 and by_year[2021] == pytest.approx(-2 / 3)
