@@ -104,3 +104,19 @@ def test_measure_growth_by_year_matches_the_growth_dataset(spark):
     growth = {r.Year: r.YoY_Growth for r in d.yoy_loan_growth(star).collect()}
     assert by_year == {y: g for y, g in growth.items() if y in by_year}
     assert by_year[2020] == 0.5 and by_year[2021] == pytest.approx(-2 / 3)
+
+
+def test_revenue_per_branch_and_high_risk_by_state(spark):
+    loans = [
+        _loan(1, "Approved", cust=1, branch=1, year=2020, risk="High Risk"),
+        _loan(2, "Approved", cust=1, branch=1, year=2020, risk="Very High Risk"),
+        _loan(3, "Rejected", cust=2, branch=2, year=2021, risk="Low Risk"),
+    ]
+    customers = [(1, "A", 600.0, "North", "X"), (2, "B", 800.0, "South", "Y"), (3, "C", None, None, None)]
+    payments = [(1, 1, 1, 1, dt.date(2020, 3, 1), 10.0, "Paid"), (2, 2, 1, 1, dt.date(2021, 3, 1), 30.0, "Paid")]
+    branches = [(1, "Main"), (2, "East"), (3, "Idle")]
+    star = _star(spark, loans, payments, customers, branches)
+    per_year = {r.Year: (r.Revenue, r.Branches, r.Revenue_Per_Branch) for r in d.revenue_per_branch(star).collect()}
+    assert per_year == {2020: (10.0, 3, 10.0 / 3), 2021: (30.0, 3, 10.0)}
+    by_state = {r.State: r.High_Risk_Customers for r in d.high_risk_customers_by_state(star).collect()}
+    assert by_state == {"North": 1, "South": 0, None: 0}
