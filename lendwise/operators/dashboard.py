@@ -132,9 +132,8 @@ def ticket_size_summary(star: Star) -> DataFrame:
         F.max(F.when(F.col("p") == 0.5, F.col("quantile"))).alias("Median_Amount"),
         F.max(F.when(F.col("p") == 0.75, F.col("quantile"))).alias("Q3_Amount"),
     )
-    joined = basic.join(wide, basic["Loan_Type"].eqNullSafe(wide["Loan_Type"]), "left").drop(
-        wide["Loan_Type"]
-    )
+    wide = wide.withColumnRenamed("Loan_Type", "_type")
+    joined = basic.join(wide, F.col("Loan_Type").eqNullSafe(F.col("_type")), "left").drop("_type")
     return joined.select(
         "Loan_Type",
         F.col("Loans").cast("bigint"),
@@ -369,8 +368,12 @@ def kpis_by_loan_type(star: Star) -> DataFrame:
         star.dim_branches.agg(F.count_distinct("Branch_ID").alias("branches")),
     ).collect()[0]
     j = (
-        per_type.join(revenue, per_type["Loan_Type"].eqNullSafe(revenue["Loan_Type"]), "left")
-        .drop(revenue["Loan_Type"])
+        per_type.join(
+            revenue.withColumnRenamed("Loan_Type", "_type"),
+            F.col("Loan_Type").eqNullSafe(F.col("_type")),
+            "left",
+        )
+        .drop("_type")
         .withColumn("Total_Customers", F.lit(whole["customers"]).cast("bigint"))
         .withColumn("Avg_Credit_Score", F.lit(whole["score"]).cast("double"))
         .withColumn("_branches", F.lit(whole["branches"]).cast("bigint"))

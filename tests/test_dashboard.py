@@ -120,3 +120,15 @@ def test_revenue_per_branch_and_high_risk_by_state(spark):
     assert per_year == {2020: (10.0, 3, 10.0 / 3), 2021: (30.0, 3, 10.0)}
     by_state = {r.State: r.High_Risk_Customers for r in d.high_risk_customers_by_state(star).collect()}
     assert by_state == {"North": 1, "South": 0, None: 0}
+
+
+def test_loan_type_slice_leaves_customer_figures_whole(spark):
+    loans = [_loan(1, "Approved", cust=1, ltype="Home"), _loan(2, "Rejected", cust=2, ltype="Auto")]
+    customers = [(1, "A", 600.0, "North", "X"), (2, "B", 800.0, "South", "Y"), (3, "C", 700.0, "South", "Z")]
+    payments = [(1, 1, 1, 1, dt.date(2020, 3, 1), 40.0, "Paid")]
+    star = _star(spark, loans, payments, customers, [(1, "Main"), (2, "East")])
+    rows = {r.Loan_Type: r for r in d.kpis_by_loan_type(star).collect()}
+    for r in rows.values():
+        assert (r.Total_Customers, r.Avg_Credit_Score) == (3, 700.0)
+    assert (rows["Home"].Revenue, rows["Home"].Revenue_Per_Branch) == (40.0, 20.0)
+    assert rows["Auto"].Revenue is None and rows["Auto"].Approval_Rate == 0.0
