@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "lendwise.output.dir"
@@ -20,7 +19,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -43,37 +41,32 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def shared_root(spark: SparkSession) -> str:
+    """A folder that all machines of the cluster share: the checkpoint folder, else the warehouse."""
+    return (checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several later jobs.
 
-    With a checkpoint folder configured the rows are written there as a Parquet table and read
-    back, which cuts the lineage: a lost executor does not force the upstream shuffles to run
-    again, and later scans are columnar. Without one the rows are persisted in memory and on
-    local disk and recomputed from lineage if an executor is lost.
+    The rows are written as a Parquet table to the shared folder and read back, which cuts the
+    lineage: a lost executor does not force the upstream shuffles to run again, later scans are
+    columnar, and the planner knows the table's real size.
     """
-    ckpt = checkpoint_dir(df.sparkSession)
-    if ckpt:
-        path = f"{ckpt.rstrip('/')}/lendwise-{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return df.sparkSession.read.parquet(path)
-    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
-    persisted.count()
-    return persisted
+    path = f"{shared_root(df.sparkSession)}/lendwise-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def output_root(spark: SparkSession) -> str:
     """Root folder for tables a job writes when the caller passes no path.
 
-    ``lendwise.output.dir`` wins; otherwise a ``lendwise-output`` folder beside the checkpoints,
-    or else in the session's warehouse folder.
+    ``lendwise.output.dir`` wins; otherwise a ``lendwise-output`` folder in the shared one.
     """
     value = spark.conf.get(OUTPUT_DIR_KEY, None)
     if value:
         return value.rstrip("/")
-    ckpt = checkpoint_dir(spark)
-    if ckpt:
-        return ckpt.rstrip("/") + "/lendwise-output"
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/lendwise-output"
+    return shared_root(spark) + "/lendwise-output"
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
