@@ -45,12 +45,13 @@ def choose_cuts(positions: np.ndarray, penalties: np.ndarray, capacity: int) ->
 
     ``positions`` are the increasing places where a cut is allowed, the stream's end last, no two
     neighbours (nor 0 and the first) more than ``capacity`` apart; ``penalties`` are their costs.
+    The last window costs no padding, as more may follow.
     """
     ends, costs = [0, *positions.tolist()], [0, *penalties.tolist()]
     best = [0] * len(ends)
     come_from = [0] * len(ends)
     queue = deque([(0, 0)])  # (cost up to a start, plus its position; index), increasing in both
-    for i in range(1, len(ends)):
+    for i in range(1, len(ends) - 1):
         end = ends[i]
         while ends[queue[0][1]] < end - capacity:
             queue.popleft()
@@ -60,7 +61,10 @@ def choose_cuts(positions: np.ndarray, penalties: np.ndarray, capacity: int) ->
         while queue and queue[-1][0] >= key:
             queue.pop()
         queue.append((key, i))
-    cuts, i = [], len(ends) - 1
+    last = len(ends) - 1
+    reach = next(i for i in range(last, -1, -1) if i == 0 or ends[i - 1] < ends[last] - capacity)
+    come_from[last] = min(range(reach, last), key=best.__getitem__)
+    cuts, i = [], last
     while i:
         cuts.append(ends[i])
         i = come_from[i]
