@@ -79,7 +79,7 @@ def fit_dictionaries(
 def predict_language(
     text: Column,
     dictionaries: LanguageDictionaries,
-    min_margin: float = 0.02,
+    min_margin: float = 0.005,
     min_letters: int = 200,
     level: int = 5,
     block: int = 4096,

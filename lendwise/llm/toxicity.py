@@ -45,16 +45,17 @@ def features(text: str | None) -> np.ndarray:
 def train_ftrl(
     examples: list[np.ndarray],
     labels: np.ndarray,
-    epochs: int = 3,
-    alpha: float = 0.1,
+    epochs: int = 5,
+    alpha: float = 2.0,
     beta: float = 1.0,
-    l1: float = 1.0,
-    l2: float = 1.0,
+    l1: float = 4.0,
+    l2: float = 0.1,
 ) -> SparseWeights:
     """Fit on sets of feature positions with labels 0 and 1, in the given order.
 
     Each coordinate's rate falls with the squared gradients it has seen. The intercept is an
-    extra coordinate that the L1 term spares.
+    extra coordinate that the L1 term spares; in the end it is moved to where both classes are
+    equally common, so that a score doesn't depend on how many of each kind were labelled.
     """
     size = 1 << _BITS
     z, n = np.zeros(size + 1), np.zeros(size + 1)
@@ -75,7 +76,8 @@ def train_ftrl(
             n[at] += error * error
     final = weights(slice(None))
     positions = np.flatnonzero(final[:size])
-    return SparseWeights(positions, final[positions], float(final[size]))
+    toxic = np.mean(labels)
+    return SparseWeights(positions, final[positions], float(final[size] + np.log((1 - toxic) / toxic)))
 
 
 def _sigmoid(x: float) -> float:
