@@ -84,7 +84,7 @@ def _sigmoid(x: float) -> float:
     return float(1.0 / (1.0 + np.exp(-np.clip(x, -35.0, 35.0))))
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, texts_per_class: int = 4000) -> SparseWeights:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, texts_per_class: int = 2000) -> SparseWeights:
     """Train on ``documents`` (doc_id, text) with ``labels`` (doc_id, toxic).
 
     The sample is bounded: the ``texts_per_class`` labelled documents of each class whose ids have
@@ -109,12 +109,18 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, texts_per_class: int =
         documents.select("doc_id", "text")
         .join(sample, "doc_id")
         .select("order", "toxic", distinct_features("text").alias("features"))
-        .toPandas()
-        .sort_values("order")
+        .toArrow()
+        .combine_chunks()
     )
-    if rows["toxic"].nunique() < 2:
+    toxic = rows["toxic"].to_numpy()
+    if len(np.unique(toxic)) < 2:
         return SparseWeights(np.empty(0, np.int64), np.empty(0), None)
-    return train_ftrl(list(rows["features"]), rows["toxic"].to_numpy())
+    # Views of one buffer: the driver holds every example once.
+    column = rows["features"].combine_chunks()
+    column = column.chunk(0) if hasattr(column, "chunk") else column
+    ends, values = column.offsets.to_numpy(), column.values.to_numpy()
+    order = np.argsort(rows["order"].to_numpy())
+    return train_ftrl([values[ends[i] : ends[i + 1]] for i in order], toxic[order])
 
 
 def toxicity_score(text: Column, model: SparseWeights) -> Column:
