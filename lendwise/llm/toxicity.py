@@ -84,11 +84,12 @@ def _sigmoid(x: float) -> float:
     return float(1.0 / (1.0 + np.exp(-np.clip(x, -35.0, 35.0))))
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, texts_per_class: int = 2000) -> SparseWeights:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, most_texts: int = 9000) -> SparseWeights:
     """Train on ``documents`` (doc_id, text) with ``labels`` (doc_id, toxic).
 
-    The sample is bounded: the ``texts_per_class`` labelled documents of each class whose ids have
-    the smallest hashes. Rows with a NULL label are ignored; a document with several labels counts
+    The sample is bounded: the ``most_texts`` labelled documents whose ids have the smallest hashes,
+    in the mix of classes that they come in, so that harmless texts are as varied as the labels
+    allow. Rows with a NULL label are ignored; a document with several labels counts
     as toxic if any of them says so.
     """
 
@@ -102,9 +103,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, texts_per_class: int =
         .agg(F.max("toxic").alias("toxic"))
         .withColumn("order", F.xxhash64("doc_id"))
     )
-    classes = [labelled.filter(F.col("toxic") == k).orderBy("order").limit(texts_per_class) for k in (0, 1)]
-    # At most 2 * texts_per_class rows of three numbers.
-    sample = F.broadcast(classes[0].unionByName(classes[1]))
+    # At most ``most_texts`` rows of three numbers.
+    sample = F.broadcast(labelled.orderBy("order").limit(most_texts))
     rows = (
         documents.select("doc_id", "text")
         .join(sample, "doc_id")
