@@ -358,7 +358,14 @@ def kpis_by_loan_type(star: Star) -> DataFrame:
         F.avg("Loan_Amount").alias("Avg_Loan_Amount"),
         F.avg("Payment_Compliance_Score").alias("Compliance_Score"),
     )
-    revenue = revenue_by_loan_type(star)
+    # Only payments on known loans have a loan type; orphans don't belong to the loans without one.
+    revenue = (
+        star.fact_payments.groupBy("Loan_ID")
+        .agg(F.sum("Payment_Amount").alias("paid"))
+        .join(star.fact_loans.select("Loan_ID", "Loan_Type"), "Loan_ID")
+        .groupBy("Loan_Type")
+        .agg(F.sum("paid").cast("double").alias("Revenue"))
+    )
     # Customer and branch figures are not sliced by loan type: two bounded statistics.
     whole = combine_one_row(
         star.dim_customers.agg(

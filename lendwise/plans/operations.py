@@ -9,13 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise import __version__
-from lendwise.operators import cleaning as c
-from lendwise.operators import master as m
 from lendwise.operators import quality as q
 from lendwise.operators import updates as u
 from lendwise.operators import warehouse as w
@@ -61,7 +60,9 @@ def data_quality_violations(spark: SparkSession, data_dir: str, root: str | None
     for t in q.CHECKED_TABLES:
         marked = q.mark_violations(t, tables[t], report)
         status = F.when(F.size("Violations") == 0, "accepted").otherwise("rejected")
-        marked.withColumn("Status", status).write.mode("overwrite").partitionBy("Status").parquet(
+        writer = marked.withColumn("Status", status).write.mode("overwrite").partitionBy("Status")
+        # Static: a status that no row has any more must not keep its old rows.
+        writer.option("partitionOverwriteMode", "static").parquet(
             layer_path(spark, "quality", f"{t}_checked", data_dir, root)
         )
     return report
@@ -150,8 +151,7 @@ def export_cleaned_csv(spark: SparkSession, data_dir: str, root: str | None = No
     for name, df in cleaned.items():
         path = layer_path(spark, "exports", name, data_dir, root)
         write_csv(df, path)
-        rows = spark.read.options(header="true", multiLine="true").csv(path).count()
-        report.append((name, rows))
+        report.append((name, df.count()))
     return spark.createDataFrame(report, "table_name string, rows bigint")
 
 
@@ -168,23 +168,32 @@ def warehouse_refresh(
     Layers, in order: raw (the five sources, schema-checked), quality (violation report),
     cleaned (four tables and the master), reporting (facts and dimensions) and the KPI
     reconciliation, which fails the refresh on any difference. Each finished layer leaves a
-    marker with the source fingerprint and its row counts; a rerun after a failure resumes at
-    the first unfinished layer, and every write replaces its table.
+    marker with the run it belongs to and its row counts. A run that follows a failed one over the
+    same source continues it at the first unfinished layer; any other run replaces every table.
     """
     configure(spark)
     fingerprint = source_fingerprint(spark, data_dir)
     marker_dir = layer_path(spark, "operational", f"_refresh_{source_tag(data_dir)}", data_dir, root)
 
+    def record(name: str) -> dict:
+        path = f"{marker_dir}/{name}.json"
+        return json.loads(read_text(spark, path)) if path_exists(spark, path) else {}
+
+    def state(finished: bool) -> None:
+        text = json.dumps({"run": run, "fingerprint": fingerprint, "finished": finished})
+        write_text(spark, f"{marker_dir}/run.json", text)
+
+    last = record("run")
+    continued = resume and last.get("fingerprint") == fingerprint and not last["finished"]
+    run = last["run"] if continued else uuid.uuid4().hex
+    state(finished=False)
+
     def done(layer: str):
-        path = f"{marker_dir}/{layer}.json"
-        if resume and path_exists(spark, path):
-            record = json.loads(read_text(spark, path))
-            if record.get("fingerprint") == fingerprint:
-                return record["rows"]
-        return None
+        marker = record(layer)
+        return marker["rows"] if marker.get("run") == run else None
 
     def finish(layer: str, rows: dict[str, int]) -> dict[str, int]:
-        write_text(spark, f"{marker_dir}/{layer}.json", json.dumps({"fingerprint": fingerprint, "rows": rows}))
+        write_text(spark, f"{marker_dir}/{layer}.json", json.dumps({"run": run, "rows": rows}))
         return rows
 
     def path(layer: str, table: str) -> str:
@@ -201,13 +210,8 @@ def warehouse_refresh(
         finish("raw", raw_rows)
     log += [("raw", k, v) for k, v in raw_rows.items()]
 
-    def raw_layer(name: str, position: bool = False) -> DataFrame:
-        df = spark.read.schema(RAW_SCHEMAS[name]).parquet(path("raw", name))
-        if position:
-            from lendwise.sources.tables import POSITION, file_position
-
-            df = df.withColumn(POSITION, file_position())
-        return df
+    def raw_layer(name: str) -> DataFrame:
+        return spark.read.schema(RAW_SCHEMAS[name]).parquet(path("raw", name))
 
     if done("quality") is None:
         tables = {t: raw_layer(t) for t in q.CHECKED_TABLES}
@@ -216,17 +220,9 @@ def warehouse_refresh(
 
     cleaned_rows = done("cleaned")
     if cleaned_rows is None:
-        cleaned = {
-            "borrowers": c.clean_borrowers(raw_layer("borrowers", True)),
-            "branches": c.clean_branches(raw_layer("branches", True)),
-            "loans": c.clean_loans(raw_layer("loans", True)),
-            "payments": c.clean_payments(raw_layer("payments", True)),
-        }
-        written = {k: write_table(v, path("cleaned", k)) for k, v in cleaned.items()}
-        written["master"] = write_table(
-            m.master_dataset(written["loans"], written["borrowers"], written["payments"]),
-            path("cleaned", "master"),
-        )
+        # The stored tables keep the first row in the source's file order, which a copy need not have.
+        stored = {**cleaned_tables(spark, data_dir), "master": master_table(spark, data_dir)}
+        written = {k: write_table(v, path("cleaned", k)) for k, v in stored.items()}
         cleaned_rows = finish("cleaned", {k: v.count() for k, v in written.items()})
     log += [("cleaned", k, v) for k, v in cleaned_rows.items()]
     cleaned = {k: spark.read.parquet(path("cleaned", k)) for k in cleaned_rows}
@@ -244,6 +240,7 @@ def warehouse_refresh(
     if off:
         raise RuntimeError(f"KPI reconciliation failed: {[r.asDict() for r in off]}")
 
+    state(finished=True)
     refreshed = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     return spark.createDataFrame(
         [(layer, table, rows, refreshed, MODEL_VERSION) for layer, table, rows in log],

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pandas as pd
+
 import datetime as dt
 import decimal
 import math
@@ -58,3 +60,10 @@ def assert_same_rows(spark_df, sql: str, data_dir: str) -> None:
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} unexpected, e.g. {list(extra)[:3]}"
     )
+
+
+def raw_frame(folder: str, name: str) -> pd.DataFrame:
+    """A delivered table in pandas, decimal columns as floats."""
+    frame = pd.read_parquet(f"{folder}/{name}.parquet")
+    decimals = ("Annual_Income", "Loan_Amount", "Interest_Rate", "Payment_Amount")
+    return frame.astype({column: "float64" for column in decimals if column in frame})

@@ -1,4 +1,4 @@
-"""Exploratory statistics against pandas and NumPy."""
+"""Exploratory statistics of the master table against pandas and NumPy."""
 
 from __future__ import annotations
 
@@ -9,13 +9,12 @@ import pytest
 
 from lendwise.operators import explore
 from lendwise.plans import cleaning
-from tests import pandas_reference as ref
 
 
 def test_correlation_matrix_matches_pandas(spark, odd_dir):
     master = cleaning.master_table(spark, odd_dir)
     got = {(r.x, r.y): r.corr for r in explore.correlation_matrix(master).collect()}
-    pdf = ref.master(odd_dir)
+    pdf = master.toPandas()
     pdf["Default_Flag"] = pdf["Default_Target"]
     cols = list(explore.CORRELATION_VARIABLES)
     want = pdf[cols].astype("float64").corr()
@@ -42,7 +41,7 @@ def test_constant_column_gives_null_not_error(spark):
 def test_histogram_matches_numpy(spark, odd_dir):
     master = cleaning.master_table(spark, odd_dir)
     got = sorted(explore.credit_score_histogram(master).collect())
-    scores = ref.master(odd_dir)["Credit_Score"].dropna().to_numpy()
+    scores = master.toPandas()["Credit_Score"].dropna().to_numpy()
     counts, edges = np.histogram(scores, bins=30)
     assert [r.Applications for r in got] == list(counts)
     assert [r.Bin for r in got] == list(range(1, 31))

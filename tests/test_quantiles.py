@@ -9,7 +9,7 @@ import pytest
 
 from lendwise.functions.quantiles import grouped_exact_quantiles
 from lendwise.plans import cleaning
-from tests import pandas_reference as ref
+from tests.compare import raw_frame
 
 
 def test_grouped_exact_quantiles_match_pandas(spark):
@@ -32,9 +32,9 @@ def test_approximate_fences_within_rank_error(spark, odd_dir):
     rows = {(r.Table_Name, r.Column_Name): r for r in cleaning.cleaning_fences_approx(spark, odd_dir).collect()}
     assert len(rows) == 7
     raw_fill = {
-        "borrowers": ref.read(odd_dir, "borrowers").drop_duplicates(subset=["Customer_ID"]),
-        "loans": ref.read(odd_dir, "loans").drop_duplicates(subset=["Loan_ID"]),
-        "payments": ref.read(odd_dir, "payments").drop_duplicates(subset=["Payment_ID"]),
+        "borrowers": raw_frame(odd_dir, "borrowers").drop_duplicates(subset=["Customer_ID"]),
+        "loans": raw_frame(odd_dir, "loans").drop_duplicates(subset=["Loan_ID"]),
+        "payments": raw_frame(odd_dir, "payments").drop_duplicates(subset=["Payment_ID"]),
     }
     for (table, col), r in rows.items():
         s = raw_fill[table][col].astype("float64")

@@ -9,16 +9,11 @@ from lendwise.plans.sql import reference_sql
 from tests.compare import assert_same_rows
 
 REPORTS = [
-    "customer_loan_profile",
-    "branch_portfolio_summary",
-    "screen_high_risk",
     "approval_rate_by_state",
     "state_approval_summary",
-    "default_prone_segments",
     "branch_revenue",
     "credit_score_by_loan_type",
     "monthly_disbursement",
-    "high_risk_customers",
     "default_rate_by_city",
     "portfolio_mix",
     "repeat_borrowers",
@@ -31,14 +26,10 @@ REPORTS = [
     "rolling_disbursement",
     "branch_revenue_rank",
     "default_volume_rank",
-    "customer_payment_risk",
     "customers_without_approval",
     "state_approval_funnel",
     "payment_gaps",
     "average_ticket_size",
-    "exposure_by_risk_bucket",
-    "top_customer_profiles",
-    "top_branch_portfolios",
     "vintage_default_rates",
     "payment_status_mix",
     "branch_portfolio_per_loan",

@@ -6,14 +6,14 @@ import pandas as pd
 
 from lendwise.plans import operations
 from tests.compare import normalise
-from tests.pandas_reference import read
+from tests.compare import raw_frame
 
 AUDIT_NOTE = "Default status changed by trigger"
 
 
 def _replay(data_dir: str):
-    loans = read(data_dir, "loans").drop_duplicates(subset=["Loan_ID"])
-    updates = read(data_dir, "loan_updates").reset_index(drop=True)
+    loans = raw_frame(data_dir, "loans").drop_duplicates(subset=["Loan_ID"])
+    updates = raw_frame(data_dir, "loan_updates").reset_index(drop=True)
     updates["pos"] = range(len(updates))
     known = set(loans["Loan_ID"])
     valid = updates[updates["Updated_At"].notna() & updates["Loan_ID"].isin(known)]
