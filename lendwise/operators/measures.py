@@ -178,9 +178,12 @@ def evaluate_measures(
         frame = _join(frame, agg, keys)
         parts[name] = agg
     if "yoy_loan_growth" in measures:
-        prior_filters = {k: v for k, v in filters.items() if k not in DATE_PARTS}
-        prior, keys = _aggregate(tables, bases["approved_loans"], "_prior", by, prior_filters)
-        prior = prior.withColumn("Year", F.col("Year") + 1)
+        # The same dates a year earlier: loans count one year later, under the same filters and keys.
+        later = F.col("Year") + 1
+        shifted = tables["loan"].withColumns(
+            {"Year": later, "Year_Month": F.concat(later.cast("string"), F.substring("Year_Month", 5, 3))}
+        )
+        prior, keys = _aggregate({"loan": shifted}, bases["approved_loans"], "_prior", by, filters)
         frame = _join(frame, prior, keys)
     out = []
     for m in measures:

@@ -132,3 +132,17 @@ def test_loan_type_slice_leaves_customer_figures_whole(spark):
         assert (r.Total_Customers, r.Avg_Credit_Score) == (3, 700.0)
     assert (rows["Home"].Revenue, rows["Home"].Revenue_Per_Branch) == (40.0, 20.0)
     assert rows["Auto"].Revenue is None and rows["Auto"].Approval_Rate == 0.0
+
+
+def test_growth_compares_with_the_same_dates_a_year_earlier(spark):
+    def approved(key, day):
+        return (*_loan(key, "Approved")[:4], day, *_loan(key, "Approved")[5:])
+
+    days = [(2019, 1), (2019, 8), (2019, 8), (2020, 1), (2020, 1)]
+    star = _star(spark, [approved(i, dt.date(year, month, 9)) for i, (year, month) in enumerate(days)])
+    first_quarter = ms.evaluate_measures(star, ["yoy_loan_growth"], by=["Year"], filters={"Quarter": [1]})
+    assert {r.Year: r.yoy_loan_growth for r in first_quarter.collect()} == {2019: 0.0, 2020: 1.0}
+    months = ms.evaluate_measures(star, ["yoy_loan_growth"], by=["Year", "Year_Month"])
+    assert {r.Year_Month: r.yoy_loan_growth for r in months.collect()} == {"2019-01": 0.0, "2019-08": 0.0, "2020-01": 1.0}
+    year = ms.evaluate_measures(star, ["yoy_loan_growth"], by=["Year"], filters={"Year": [2020]})
+    assert [r.yoy_loan_growth for r in year.collect()] == [pytest.approx(-1 / 3)]
