@@ -3,141 +3,103 @@
 Exact quantiles (the p·(n−1)-th value of the sorted non-NULL values, interpolated between its
 neighbours) must not funnel a column into one task: Spark's exact ``percentile`` keeps every
 distinct value of the column in one aggregation buffer, which breaks on money columns at scale.
-:func:`exact_quantiles` instead works in two distributed passes:
-
-1. One aggregate per table gives each column's count and ``percentile_approx`` values just
-   below and above every requested quantile (rank error at most n/accuracy), so the exact
-   neighbours are known to lie in a narrow band of values.
-2. One scan sorts only the band: values below the band collapse into a single counter, values
-   inside it are counted per distinct value, and a cumulative count over that small, sorted
-   band locates the exact neighbours.
-
-Only a handful of numbers per column reach the driver. If the approximate band misses the
-target (it never should), the column is recomputed with its full value range as the band.
+Here rows are counted per distinct value, so a value that many rows share is one row afterwards.
+The counts are range-partitioned by value, and the sums per partition tell which partitions hold
+the wanted positions. Only those are sorted and summed up value by value. Columns and groups of
+every size take this same path.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 100_000
+from lendwise.session import materialize
+
 
+def _interpolated(values: DataFrame, probabilities: Sequence[float]) -> DataFrame:
+    """Exact quantiles of ``_value`` per ``_key`` (a struct, whose NULL fields count as equal).
 
-def _lerp(a: float, b: float, t: float) -> float:
-    """Linear interpolation as NumPy computes it, for identical results."""
-    diff = b - a
-    if t >= 0.5:
-        return b - diff * (1 - t)
-    return a + diff * t
+    Returns ``_key``, ``p`` and ``quantile``; keys without a non-NULL value have no row.
+    """
+    counted = values.filter(F.col("_value").isNotNull()).groupBy("_key", "_value").agg(F.count(F.lit(1)).alias("_rows"))
+    # Written once: range bounds are sampled anew whenever the partitioning is computed.
+    ranged = materialize(counted.repartitionByRange("_key", "_value").withColumn("_part", F.spark_partition_id()))
+
+    # One row per partition and key from here on.
+    of_key = Window.partitionBy("_key")
+    parts = (
+        ranged.groupBy("_part", "_key")
+        .agg(F.sum("_rows").alias("_held"))
+        .withColumn("_upto", F.sum("_held").over(of_key.orderBy("_part")))
+        .withColumn("_last", F.sum("_held").over(of_key) - 1)
+        .withColumn("_before", F.col("_upto") - F.col("_held"))
+    )
+    targets = []
+    for p in probabilities:
+        place = F.lit(float(p)) * F.col("_last")
+        low = F.floor(place)
+        targets.append(
+            F.struct(
+                F.lit(float(p)).alias("p"),
+                low.alias("low"),
+                F.least(low + 1, F.col("_last")).alias("high"),
+                (place - low).alias("t"),
+            )
+        )
+    sought = parts.select(
+        "_part",
+        "_key",
+        "_before",
+        F.filter(
+            F.array(*targets), lambda at: (at["high"] >= F.col("_before")) & (at["low"] < F.col("_upto"))
+        ).alias("_targets"),
+    ).filter(F.size("_targets") > 0)
+
+    running = F.sum("_rows").over(Window.partitionBy("_part", "_key").orderBy("_value"))
+    placed = (
+        ranged.join(sought, ["_part", "_key"])
+        .withColumn("_end", F.col("_before") + running)
+        .select("_key", "_value", "_end", (F.col("_end") - F.col("_rows")).alias("_start"), F.inline("_targets"))
+    )
 
+    def value_at(place: str) -> Column:
+        return F.max(F.when((F.col("_start") <= F.col(place)) & (F.col(place) < F.col("_end")), F.col("_value")))
 
-def _targets(n: int, p: float) -> tuple[int, int, float]:
-    pos = p * (n - 1)
-    i = math.floor(pos)
-    return i, min(i + 1, n - 1), pos - i
+    found = placed.groupBy("_key", "p", "t").agg(value_at("low").alias("a"), value_at("high").alias("b"))
+    # Interpolated from the nearer neighbour, as NumPy does, for identical results.
+    gap, t = F.col("b") - F.col("a"), F.col("t")
+    quantile = F.when(t >= 0.5, F.col("b") - gap * (1 - t)).otherwise(F.col("a") + gap * t)
+    return found.select("_key", "p", quantile.alias("quantile"))
 
 
 def exact_quantiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    probabilities: Sequence[float],
-    accuracy: int = DEFAULT_ACCURACY,
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, dict[float, float | None]]:
     """Exact, linearly interpolated quantiles: ``{column: {p: value}}`` (None for no values)."""
     if not columns:
         return {}
-    values = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    margin = 3.0 / accuracy
-    brackets = []
-    for p in probabilities:
-        brackets += [max(0.0, p - margin), min(1.0, p + margin)]
-    aggs = []
-    for c in columns:
-        aggs += [
-            F.count(c).alias(f"{c}__n"),
-            F.min(c).alias(f"{c}__min"),
-            F.max(c).alias(f"{c}__max"),
-            F.percentile_approx(c, brackets, accuracy).alias(f"{c}__approx"),
-        ]
-    first = values.agg(*aggs).collect()[0]
-
-    result: dict[str, dict[float, float | None]] = {c: {} for c in columns}
-    bands = []  # (band id, column, p, low, high, i, j, t)
-    for c in columns:
-        n = first[f"{c}__n"]
-        if n == 0:
-            for p in probabilities:
-                result[c][p] = None
-            continue
-        approx = first[f"{c}__approx"]
-        for k, p in enumerate(probabilities):
-            i, j, t = _targets(n, p)
-            if n < accuracy:
-                low, high = first[f"{c}__min"], first[f"{c}__max"]
-            else:
-                low, high = approx[2 * k], approx[2 * k + 1]
-            bands.append((len(bands), c, p, low, high, i, j, t))
-
-    pending = bands
-    for attempt in range(2):
-        found = _locate(values, pending)
-        missed = []
-        for band in pending:
-            b, c, p, low, high, i, j, t = band
-            vi, vj = found.get((b, i)), found.get((b, j))
-            if vi is None or vj is None:
-                missed.append((b, c, p, first[f"{c}__min"], first[f"{c}__max"], i, j, t))
-            else:
-                result[c][p] = _lerp(vi, vj, t)
-        if not missed:
-            break
-        if attempt == 1:
-            raise RuntimeError(f"quantile search failed for {[m[1] for m in missed]}")
-        pending = missed
+    entries = [
+        F.struct(F.struct(F.lit(c).alias("column")).alias("_key"), F.col(c).cast("double").alias("_value"))
+        for c in columns
+    ]
+    result: dict[str, dict[float, float | None]] = {c: dict.fromkeys(probabilities) for c in columns}
+    for row in _interpolated(df.select(F.inline(F.array(*entries))), probabilities).collect():
+        result[row["_key"]["column"]][row["p"]] = row["quantile"]
     return result
 
 
-def _locate(values: DataFrame, bands: Iterable[tuple]) -> dict[tuple[int, int], float]:
-    """Values at the target sorted positions of each band, from one scan of ``values``."""
-    bands = list(bands)
-    if not bands:
-        return {}
-    entries = []
-    for b, c, _p, low, high, _i, _j, _t in bands:
-        v = F.col(c)
-        flag = F.when(v < F.lit(low), 0).when(v <= F.lit(high), 1)
-        entries.append(
-            F.struct(
-                F.lit(b).alias("band"),
-                flag.alias("flag"),
-                F.when(flag == 1, v).alias("value"),
-            )
-        )
-    exploded = values.select(F.inline(F.array(*entries))).filter(F.col("flag").isNotNull())
-    counted = exploded.groupBy("band", "flag", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    before = Window.partitionBy("band").orderBy("flag", "value").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    ranked = counted.withColumn("start", F.coalesce(F.sum("cnt").over(before), F.lit(0)))
-    wanted = None
-    for b, _c, _p, _low, _high, i, j, _t in bands:
-        hit = (F.col("band") == b) & (
-            ((F.col("start") <= i) & (F.col("start") + F.col("cnt") > i))
-            | ((F.col("start") <= j) & (F.col("start") + F.col("cnt") > j))
-        )
-        wanted = hit if wanted is None else wanted | hit
-    rows = ranked.filter((F.col("flag") == 1) & wanted).collect()
-    found: dict[tuple[int, int], float] = {}
-    targets = {b: (i, j) for b, _c, _p, _l, _h, i, j, _t in bands}
-    for r in rows:
-        for idx in targets[r["band"]]:
-            if r["start"] <= idx < r["start"] + r["cnt"]:
-                found[(r["band"], idx)] = r["value"]
-    return found
+def grouped_exact_quantiles(
+    df: DataFrame, groups: Sequence[str], value: str, probabilities: Sequence[float]
+) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per group, as rows ``(groups…, p, quantile)``.
+
+    NULL group keys form a group; a group without a value has no row.
+    """
+    keyed = df.select(F.struct(*groups).alias("_key"), F.col(value).cast("double").alias("_value"))
+    return _interpolated(keyed, probabilities).select("_key.*", "p", "quantile")
 
 
 def approximate_quantiles(
@@ -164,89 +126,3 @@ def iqr_fences(q1: float | None, q3: float | None, k: float = 1.5) -> tuple[floa
         return None, None
     iqr = q3 - q1
     return q1 - k * iqr, q3 + k * iqr
-
-
-def grouped_exact_quantiles(
-    df: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    probabilities: Sequence[float],
-    accuracy: int = DEFAULT_ACCURACY,
-) -> DataFrame:
-    """Exact interpolated quantiles of ``value`` per group, as rows ``(groups…, p, quantile)``.
-
-    The same two-pass band search as :func:`exact_quantiles`, with every step a Spark
-    aggregation keyed by the group, so neither a large group nor many groups pass through one
-    task or the driver. NULL group keys form a group. Small groups (fewer values than
-    ``accuracy``) search their whole range; larger ones a band 3/accuracy wide around each
-    probability, which covers ``percentile_approx``'s documented rank error of n/accuracy.
-    """
-    margin = 3.0 / accuracy
-    brackets = []
-    for p in probabilities:
-        brackets += [max(0.0, p - margin), min(1.0, p + margin)]
-    v = F.col(value).cast("double")
-    stats = df.groupBy(*groups).agg(
-        F.count(v).alias("_n"),
-        F.min(v).alias("_min"),
-        F.max(v).alias("_max"),
-        F.percentile_approx(v, brackets, accuracy).alias("_approx"),
-    ).filter(F.col("_n") > 0)
-    n = F.col("_n")
-    band_entries = []
-    for k, p in enumerate(probabilities):
-        pos = F.lit(p) * (n - F.lit(1))
-        i = F.floor(pos).cast("long")
-        small = n < F.lit(accuracy)
-        band_entries.append(
-            F.struct(
-                F.lit(k).alias("_k"),
-                F.lit(p).alias("p"),
-                F.when(small, F.col("_min")).otherwise(F.col("_approx")[2 * k]).alias("_low"),
-                F.when(small, F.col("_max")).otherwise(F.col("_approx")[2 * k + 1]).alias("_high"),
-                i.alias("_i"),
-                F.least(i + F.lit(1), n - F.lit(1)).alias("_j"),
-                (pos - i).alias("_t"),
-            )
-        )
-    bands = stats.select(*groups, F.inline(F.array(*band_entries)))
-    keyed = [F.col(f"l.{g}").eqNullSafe(F.col(f"b.{g}")) for g in groups]
-    cond = keyed[0]
-    for c in keyed[1:]:
-        cond = cond & c
-    joined = df.select(*groups, v.alias("_v")).filter(F.col("_v").isNotNull()).alias("l").join(
-        bands.alias("b"), cond
-    )
-    flag = F.when(F.col("_v") < F.col("_low"), 0).when(F.col("_v") <= F.col("_high"), 1)
-    flagged = joined.select(
-        *[F.col(f"b.{g}").alias(g) for g in groups],
-        "_k",
-        flag.alias("_flag"),
-        F.when(flag == 1, F.col("_v")).alias("_val"),
-    ).filter(F.col("_flag").isNotNull())
-    counted = flagged.groupBy(*groups, "_k", "_flag", "_val").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = (
-        Window.partitionBy(*groups, "_k")
-        .orderBy("_flag", "_val")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    ranked = counted.withColumn("_start", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    keyed2 = [F.col(f"r.{g}").eqNullSafe(F.col(f"b.{g}")) for g in groups]
-    cond2 = (F.col("r._k") == F.col("b._k"))
-    for c in keyed2:
-        cond2 = cond2 & c
-    located = ranked.alias("r").join(bands.alias("b"), cond2).filter(F.col("r._flag") == 1)
-
-    def covers(idx):
-        return (F.col("_start") <= idx) & (F.col("_start") + F.col("_cnt") > idx)
-
-    picked = located.groupBy(*[F.col(f"b.{g}").alias(g) for g in groups], F.col("b._k").alias("_k")).agg(
-        F.first("b.p").alias("p"),
-        F.first("b._t").alias("_t"),
-        F.max(F.when(covers(F.col("b._i")), F.col("r._val"))).alias("_vi"),
-        F.max(F.when(covers(F.col("b._j")), F.col("r._val"))).alias("_vj"),
-    )
-    t = F.col("_t")
-    diff = F.col("_vj") - F.col("_vi")
-    lerp = F.when(t >= 0.5, F.col("_vj") - diff * (F.lit(1.0) - t)).otherwise(F.col("_vi") + diff * t)
-    return picked.select(*groups, "p", lerp.alias("quantile"))

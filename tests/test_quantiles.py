@@ -6,8 +6,9 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from lendwise.functions.quantiles import grouped_exact_quantiles
+from lendwise.functions.quantiles import exact_quantiles, grouped_exact_quantiles
 from lendwise.plans import cleaning
 from tests.compare import raw_frame
 
@@ -20,7 +21,7 @@ def test_grouped_exact_quantiles_match_pandas(spark):
         v = float(rnd.randint(0, 300)) if i % 7 else 42.0
         rows.append((g, v if i % 31 else None))
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {(r.g, r.p): r.quantile for r in grouped_exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], accuracy=500).collect()}
+    got = {(r.g, r.p): r.quantile for r in grouped_exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75]).collect()}
     pdf = pd.DataFrame(rows, columns=["g", "v"])
     for g, part in pdf.groupby("g", dropna=False):
         key = None if (isinstance(g, float) and pd.isna(g)) else g
@@ -28,6 +29,20 @@ def test_grouped_exact_quantiles_match_pandas(spark):
             assert got[(key, p)] == pytest.approx(part["v"].dropna().quantile(p))
 
 
+@pytest.mark.parametrize("rows", [1, 2, 99_999, 100_001])
+def test_quantiles_of_columns_and_groups_of_any_size(spark, rows):
+    # The values 0, 2, 4, … in mixed order; a second column is constant, a third has no value.
+    shuffled = (F.col("id") * 7919) % rows
+    df = spark.range(rows).select(
+        (shuffled * 2).alias("even"), F.lit(5).alias("same"), F.lit(None).cast("double").alias("none"), F.lit("g").alias("g")
+    )
+    got = exact_quantiles(df, ["even", "same", "none"], [0.25, 0.5])
+    expected = {p: pytest.approx(2 * p * (rows - 1)) for p in (0.25, 0.5)}
+    assert got == {"even": expected, "same": {0.25: 5.0, 0.5: 5.0}, "none": {0.25: None, 0.5: None}}
+    grouped = grouped_exact_quantiles(df, ["g"], "even", [0.25, 0.5]).collect()
+    assert {r.p: r.quantile for r in grouped} == expected
+
+
 def test_approximate_fences_within_rank_error(spark, odd_dir):
     rows = {(r.Table_Name, r.Column_Name): r for r in cleaning.cleaning_fences_approx(spark, odd_dir).collect()}
     assert len(rows) == 7
