@@ -7,8 +7,8 @@ means the borrower's state. Three measures replace a slicer on their own column,
 dashboard defines them: approved loans (Approval_Status), defaulted loans (Default_Status)
 and the high-risk customer count (Risk_Category); a group key on that column is ignored too.
 
-Each measure is aggregated at its own grain with the slicers that reach it, then joined on the
-group keys (NULL-safe), so no figure is repeated per joined row.
+Measures of one grain that the same slicers reach are aggregated together; these few results are
+joined on the group keys (NULL-safe), so no figure is repeated per joined row.
 """
 
 from __future__ import annotations
@@ -115,10 +115,13 @@ def _apply_filters(df: DataFrame, filters: Mapping[str, Sequence], skip: str | N
     return df
 
 
-def _aggregate(tables, base: Base, name: str, by: Sequence[str], filters) -> tuple[DataFrame, list[str]]:
-    df = _apply_filters(tables[base.grain], filters, base.replaces)
-    keys = [k for k in by if k in df.columns and k != base.replaces]
-    return df.groupBy(*keys).agg(base.expr.alias(name)), keys
+def _aggregate(
+    df: DataFrame, figures: Mapping[str, Column], replaced: str | None, by: Sequence[str], filters
+) -> tuple[DataFrame, list[str]]:
+    """The ``figures`` per group key that reaches ``df``, and those keys."""
+    df = _apply_filters(df, filters, replaced)
+    keys = [k for k in by if k in df.columns and k != replaced]
+    return df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in figures.items()]), keys
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -172,19 +175,22 @@ def evaluate_measures(
     frame = key_sets[0].unionByName(key_sets[1]).distinct() if by else None
     if frame is None:
         frame = tables["loan"].sparkSession.range(1).select()
-    parts: dict[str, DataFrame] = {}
+    # A replaced slicer sets a measure apart only where it is in use.
+    together: dict[tuple[str, str | None], dict[str, Column]] = {}
     for name in sorted(needed):
-        agg, keys = _aggregate(tables, bases[name], name, by, filters)
-        frame = _join(frame, agg, keys)
-        parts[name] = agg
+        base = bases[name]
+        replaced = base.replaces if base.replaces in {*by, *filters} else None
+        together.setdefault((base.grain, replaced), {})[name] = base.expr
+    for (grain, replaced), figures in together.items():
+        frame = _join(frame, *_aggregate(tables[grain], figures, replaced, by, filters))
     if "yoy_loan_growth" in measures:
         # The same dates a year earlier: loans count one year later, under the same filters and keys.
         later = F.col("Year") + 1
         shifted = tables["loan"].withColumns(
             {"Year": later, "Year_Month": F.concat(later.cast("string"), F.substring("Year_Month", 5, 3))}
         )
-        prior, keys = _aggregate({"loan": shifted}, bases["approved_loans"], "_prior", by, filters)
-        frame = _join(frame, prior, keys)
+        base = bases["approved_loans"]
+        frame = _join(frame, *_aggregate(shifted, {"_prior": base.expr}, base.replaces, by, filters))
     out = []
     for m in measures:
         if m in ("total_customers", "total_loans", "approved_loans", "defaulted_loans", "high_risk_customer_count"):

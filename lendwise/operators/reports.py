@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from lendwise.functions.numeric import mean_half_up, money_units, pct, ratio_half_up
 from lendwise.functions.ordering import global_row_number, ntile_from_position
 from lendwise.schema import APPROVED, DEFAULTED, DELINQUENT_STATUSES, PAID
+from lendwise.session import materialize
 from lendwise.sources.tables import POSITION
 
 MONTH_FORMAT = "yyyy-MM"
@@ -385,14 +386,15 @@ def loans_above_state_average(borrowers: DataFrame, loans: DataFrame) -> DataFra
 
     The comparison ``amount · n > total`` stays in exact decimals.
     """
-    joined = (
+    joined = materialize(
         loans.filter(is_approved())
         .select("Loan_ID", "Customer_ID", "Loan_Amount")
         .join(borrowers.select("Customer_ID", "State"), "Customer_ID")
         .filter(F.col("State").isNotNull())
     )
-    per_state = joined.groupBy("State").agg(
-        F.sum("Loan_Amount").alias("state_total"), F.count("Loan_Amount").alias("state_n")
+    # Written too, so that Spark knows the size and can send the averages to the loans.
+    per_state = materialize(
+        joined.groupBy("State").agg(F.sum("Loan_Amount").alias("state_total"), F.count("Loan_Amount").alias("state_n"))
     )
     return (
         joined.join(per_state, "State")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lendwise.functions import features as feat
 from lendwise.functions.rows import combine_one_row
 from lendwise.schema import APPROVED, DEFAULTED
+from lendwise.session import materialize
 
 FACT_LOAN_COLUMNS = (
     "Loan_ID",
@@ -129,7 +130,8 @@ class Star:
 
 def build_star(cleaned: dict[str, DataFrame], master: DataFrame) -> Star:
     """The star from the cleaned tables (borrowers, branches, loans, payments) and the master."""
-    loan_types = dim_loan_type(cleaned["loans"])
+    # Written, so that Spark knows the size and can send the few types to the loans.
+    loan_types = materialize(dim_loan_type(cleaned["loans"]))
     return Star(
         fact_loans=fact_loans(master, loan_types),
         fact_payments=fact_payments(cleaned["payments"], cleaned["loans"]),

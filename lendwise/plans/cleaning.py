@@ -1,13 +1,14 @@
 """Cleaning jobs: the cleaned layer, the payment summary and the per-loan master table.
 
-Each cleaned table is computed once per version of its source files and stored in the cleaned
-layer (see :func:`cleaned_table`); every job that needs it, including the master table, the
+Each cleaned table is computed once per version of its source files and of the cleaning rules and
+stored in the cleaned layer (see :func:`cleaned_table`); every job that needs it, including the master table, the
 reporting star, the statistics and the models, reads the stored table, as the lender's
 reports read the cleaned files.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendwise.operators import cleaning as c
 from lendwise.operators import master as m
+from lendwise.schema import RAW_SCHEMAS
 from lendwise.session import configure
 from lendwise.sources.files import path_exists, read_text, source_fingerprint, write_text
 from lendwise.sources.layers import layer_path, write_table
@@ -33,23 +35,34 @@ def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name, position=True)
 
 
-def _stored(
+#: Raise this when stored tables or models would come out differently for a reason that the
+#: cleaning rules' own constants don't show.
+LOGIC_VERSION = 1
+
+
+def derived_version(spark: SparkSession, data_dir: str, sources: Sequence[str] = tuple(RAW_SCHEMAS)) -> str:
+    """Names the files of ``sources`` together with the rules in force; it changes with either."""
+    rules = (LOGIC_VERSION, c.IQR_MULTIPLIER, c.BORROWER_RULES, c.BRANCH_RULES, c.LOAN_RULES, c.PAYMENT_RULES)
+    return hashlib.sha1(f"{source_fingerprint(spark, data_dir, sources)} {rules}".encode()).hexdigest()[:16]
+
+
+def stored_table(
     spark: SparkSession,
     data_dir: str,
     name: str,
     sources: Sequence[str],
     build: Callable[[], DataFrame],
+    layer: str = "cleaned",
 ) -> DataFrame:
-    """The table ``name`` of the cleaned layer for the current version of ``sources``: built
-    and written once, then read.
+    """The table ``name`` of a layer for the current version of ``sources`` and of the rules:
+    built and written once, then read.
 
     A builder writes into a folder of its own and then publishes it in the completion marker,
     so readers never see a half-written table and two concurrent builders never overwrite
     each other's files.
     """
     configure(spark)
-    version = source_fingerprint(spark, data_dir, sources)[:16]
-    base = layer_path(spark, "cleaned", f"{name}-{version}", data_dir)
+    base = layer_path(spark, layer, f"{name}-{derived_version(spark, data_dir, sources)}", data_dir)
     marker = f"{base}/_COMPLETE"
     if path_exists(spark, marker):
         return spark.read.parquet(read_text(spark, marker).strip())
@@ -66,7 +79,7 @@ def compute_cleaned(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def cleaned_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One cleaned table (borrowers, branches, loans or payments) of the current source."""
-    return _stored(spark, data_dir, name, [name], lambda: CLEANERS[name](_raw(spark, data_dir, name)))
+    return stored_table(spark, data_dir, name, [name], lambda: CLEANERS[name](_raw(spark, data_dir, name)))
 
 
 def cleaned_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -82,7 +95,7 @@ def master_from(cleaned: dict[str, DataFrame]) -> DataFrame:
 def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master table of the current source, built from the stored cleaned tables."""
     sources = ("borrowers", "loans", "payments")
-    return _stored(
+    return stored_table(
         spark,
         data_dir,
         "master",

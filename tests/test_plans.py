@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from lendwise.plans import reports
+from lendwise.plans import dashboard, reports
 from lendwise.sources.tables import read_table
 
 
@@ -62,3 +62,14 @@ def test_gaps_window_runs_over_distinct_dates(spark, sf_small):
     assert window_at >= 0
     # Below the window: the aggregate to one row per (loan, date), not the payment rows.
     assert "Aggregate" in plan[window_at:]
+
+
+def test_headline_figures_read_the_stored_facts_without_a_join(spark, sf_small):
+    assert "Join" not in _plan(dashboard.executive_kpis(spark, sf_small))
+
+
+def test_measures_of_one_grain_share_an_aggregate(spark, sf_small):
+    # Borrowers: one table. Loans with their borrowers: two, read for the figures, for those a year
+    # earlier and for the groups. Payments with their loans and borrowers: three, for figures and groups.
+    scans = _plan(dashboard.measures_by_slice(spark, sf_small)).count("FileScan parquet")
+    assert scans == 1 + 3 * 2 + 2 * 3
