@@ -78,12 +78,13 @@ def linked_fingerprints(fingerprints: DataFrame) -> DataFrame:
     # A step changes one segment's count by one: 0-1 flips its low bit, 1-2 flips both bits.
     steps = F.array(*[F.lit(_signed(m << (2 * i))) for i in range(32) for m in (1, 3)])
     around = F.filter(F.transform(steps, lambda step: cell.bitwiseXOR(step)), lambda c: _has_three(c) == 0)
-    # Each row grows to dozens, so the few bytes of the fingerprints are dealt to all tasks first.
+    # Each row grows to dozens, so the few bytes of the fingerprints are dealt to all tasks first. Dealing
+    # by key would add nothing to what distinct() does, and Spark would leave it out.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     visits = (
         fingerprints.select("fingerprint")
         .distinct()
-        .repartition(tasks, "fingerprint")
+        .repartition(tasks)
         .select(fp, low.bitwiseOR(F.shiftleft(high, 1)).alias("point"))
         .select(fp, F.explode(F.concat(F.array(cell), around)).alias("cell"))
     )
