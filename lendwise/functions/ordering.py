@@ -9,6 +9,7 @@
   partition's offset plus its index inside the partition. The partitioned rows are
   materialised once before counting: range bounds are sampled per evaluation, so counting
   and numbering must read the same partitioned copy.
+* :func:`total_before` is a running sum per key that no task has to compute for a whole key.
 * :func:`previous_in_key` is ``lag`` within a key that stays correct and parallel when one key
   holds a large share of the rows.
 """
@@ -95,6 +96,30 @@ def ntile_from_position(position: Column, total: Column, n: int) -> Column:
     )
 
 
+def total_before(df: DataFrame, key: str, order: str, amount: str, output: str) -> DataFrame:
+    """Add ``output``: the sum of ``amount`` over the rows of the same ``key`` that come earlier in
+    ``order`` (0 on a key's first row). ``(key, order)`` must be unique.
+
+    Rows are range-partitioned on both columns, so a key spans as many tasks as its rows need; each
+    partition sums up its own rows and adds what the key's earlier partitions hold.
+    """
+    # Written once: range bounds are sampled anew whenever the partitioning is computed.
+    ranged = materialize(df.repartitionByRange(key, order).withColumn("_part", F.spark_partition_id()))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+
+    def sum_before(column: str, by: list[str], sort: str) -> Column:
+        window = earlier.partitionBy(*by).orderBy(sort)
+        return F.coalesce(F.sum(column).over(window), F.lit(0))
+
+    held = ranged.groupBy(key, "_part").agg(F.sum(amount).alias("_held"))
+    offsets = held.select(key, "_part", sum_before("_held", [key], "_part").alias("_offset"))
+    return (
+        ranged.withColumn("_local", sum_before(amount, ["_part", key], order))
+        .join(offsets, [key, "_part"])
+        .select(*df.columns, (F.col("_offset") + F.col("_local")).alias(output))
+    )
+
+
 def previous_in_key(
     df: DataFrame,
     keys: Sequence[str],

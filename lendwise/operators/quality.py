@@ -11,7 +11,7 @@ column. Rows with any violation can be quarantined; passing rows stay unchanged.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -117,10 +117,14 @@ def primary_key_violations(table: str, df: DataFrame) -> DataFrame:
     )
 
 
-def foreign_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows whose non-NULL reference is absent from the parent table."""
-    out = None
+def foreign_key_violations(
+    tables: Mapping[str, DataFrame], children: Collection[str] = CHECKED_TABLES
+) -> DataFrame:
+    """Rows of ``children`` whose non-NULL reference is absent from the parent table."""
+    out = next(iter(tables.values())).sparkSession.createDataFrame([], VIOLATION_SCHEMA)
     for child, col, parent in FOREIGN_KEYS:
+        if child not in children:
+            continue
         parent_keys = tables[parent].select(F.col(KEYS[parent]).alias(col)).distinct()
         orphans = (
             tables[child]
@@ -133,7 +137,7 @@ def foreign_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
                 F.col(KEYS[child]).cast("bigint").alias("key"),
             )
         )
-        out = orphans if out is None else out.unionByName(orphans)
+        out = out.unionByName(orphans)
     return out
 
 

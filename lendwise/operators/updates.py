@@ -10,7 +10,7 @@ table, which is what makes the writes idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.functions.ordering import global_row_number, keep_first, previous_in_key
@@ -80,6 +80,35 @@ def apply_loan_updates(loans: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def loan_status_history(loans: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every loan's rate and statuses as versions with the time from and until which they hold.
+
+    Version 1 is the loan as delivered. All updates of one time count as one step, and a step that
+    changes nothing opens no version. Updates of the same loan and time are combined before the
+    ordered windows, which see one row per loan and time.
+    """
+    target = target_loans(loans)
+    steps = (
+        applicable_updates(target, updates)
+        .groupBy("Loan_ID", F.col("Updated_At").alias("Valid_From"))
+        .agg(*[F.max_by(f, F.when(F.col(f).isNotNull(), F.col(POSITION))).alias(f) for f in UPDATED_FIELDS])
+    )
+    start = target.select("Loan_ID", F.lit(None).cast("timestamp").alias("Valid_From"), *UPDATED_FIELDS)
+    in_order = Window.partitionBy("Loan_ID").orderBy(F.asc_nulls_first("Valid_From"))
+    state = F.struct(*[F.last(f, ignorenulls=True).over(in_order).alias(f) for f in UPDATED_FIELDS])
+    states = start.unionByName(steps).select("Loan_ID", "Valid_From", state.alias("_state"))
+    versions = states.withColumn("_before", F.lag("_state").over(in_order)).filter(
+        ~F.col("_state").eqNullSafe(F.col("_before"))
+    )
+    return versions.select(
+        "Loan_ID",
+        F.row_number().over(in_order).alias("Version"),
+        "_state.*",
+        "Valid_From",
+        F.lead("Valid_From").over(in_order).alias("Valid_To"),
+    )
+
+
 def default_status_changes(loans: DataFrame, updates: DataFrame) -> DataFrame:
     """Every default-status change the feed makes, before numbering.
 

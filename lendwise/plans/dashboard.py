@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwise.operators import dashboard as d
 from lendwise.operators import measures as ms
+from lendwise.operators import monitoring as mo
 from lendwise.plans.warehouse import star_from_raw
 
 
@@ -116,3 +119,19 @@ def kpis_by_approval_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def measures_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """All fifteen measures per borrower state, loan type and application year."""
     return ms.evaluate_measures(_star(spark, data_dir), by=("State", "Loan_Type", "Year"))
+
+
+def loan_growth_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth in approved loans of every quarter and month against the same dates a year earlier."""
+    cleaned, star = star_from_raw(spark, data_dir)
+    return mo.loan_growth_by_period(cleaned["loans"], star.dim_date)
+
+
+def falling_compliance(
+    spark: SparkSession,
+    data_dir: str,
+    earlier: mo.Period = (dt.date(2024, 7, 1), dt.date(2024, 12, 31)),
+    recent: mo.Period = (dt.date(2025, 1, 1), dt.date(2025, 6, 30)),
+) -> DataFrame:
+    """Borrowers whose payment compliance fell between two periods, an early warning for collections."""
+    return mo.falling_compliance(_star(spark, data_dir).fact_payments, earlier, recent)

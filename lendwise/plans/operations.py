@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise import __version__
+from lendwise.operators import extracts as x
 from lendwise.operators import quality as q
 from lendwise.operators import updates as u
 from lendwise.operators import warehouse as w
@@ -99,6 +100,49 @@ def apply_loan_updates(spark: SparkSession, data_dir: str, root: str | None = No
     )
 
 
+def loan_status_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the history of every loan's rate and statuses with validity periods, so that reports can
+    be run as of any past time."""
+    return write_table(
+        u.loan_status_history(*_loans_and_updates(spark, data_dir)),
+        layer_path(spark, "operational", "loan_status_history", data_dir, root),
+    )
+
+
+def load_csv_extracts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load a mixed delivery of CSV records into borrowers, branches, loans and payments and report
+    every line's fate.
+
+    The rows that a table gains are stored beside its delivered files, and :func:`extended_table`
+    reads both as one table. Loading the delivery again replaces them, so no row enters twice.
+    Rejected lines are set aside with their reason.
+    """
+    configure(spark)
+    lines = read_table(spark, data_dir, "extract_lines")
+    report, loaded = x.load_extracts(lines, {t: read_table(spark, data_dir, t) for t in q.CHECKED_TABLES})
+    for table, rows in loaded.items():
+        write_table(rows, _extracted(spark, data_dir, table, root))
+    written = write_table(report, layer_path(spark, "operational", "extract_report", data_dir, root))
+    rejected = written.filter(F.col("Status") == "rejected").select("Line_ID", "Reason")
+    write_table(
+        lines.join(rejected, "Line_ID"), layer_path(spark, "operational", "extract_lines_rejected", data_dir, root)
+    )
+    return written
+
+
+def _extracted(spark: SparkSession, data_dir: str, table: str, root: str | None) -> str:
+    return layer_path(spark, "operational", f"{table}_extracted", data_dir, root)
+
+
+def extended_table(spark: SparkSession, data_dir: str, table: str, root: str | None = None) -> DataFrame:
+    """A raw table with the rows that :func:`load_csv_extracts` appended to it."""
+    delivered = read_table(spark, data_dir, table)
+    path = _extracted(spark, data_dir, table, root)
+    if not path_exists(spark, path):
+        return delivered
+    return delivered.unionByName(spark.read.schema(RAW_SCHEMAS[table]).parquet(path))
+
+
 AUDIT_KEY = ("Loan_ID", "Changed_At", "Old_Default_Status", "New_Default_Status")
 
 

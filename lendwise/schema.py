@@ -1,4 +1,4 @@
-"""Declared schemas of the five raw tables and the labels the rules compare against."""
+"""Declared schemas of the raw tables and the labels the rules compare against."""
 
 from __future__ import annotations
 
@@ -76,6 +76,39 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "loan_updates": LOAN_UPDATES,
 }
 
+SERVICING = T.StructType(
+    [
+        T.StructField("Loan_ID", T.LongType()),
+        T.StructField("Disbursement_Date", T.DateType()),
+        T.StructField("Maturity_Date", T.DateType()),
+        T.StructField("Default_Date", T.DateType()),
+    ]
+)
+
+INSTALMENTS = T.StructType(
+    [
+        T.StructField("Instalment_ID", T.LongType()),
+        T.StructField("Loan_ID", T.LongType()),
+        T.StructField("Due_Date", T.DateType()),
+        T.StructField("Amount_Due", MONEY),
+    ]
+)
+
+EXTRACT_LINES = T.StructType(
+    [
+        T.StructField("Line_ID", T.LongType()),
+        T.StructField("Table_Name", T.StringType()),
+        T.StructField("Line", T.StringType()),
+    ]
+)
+
+# Deliveries that follow the five sources; the cleaned layer and the star don't depend on them.
+LATER_SCHEMAS: dict[str, T.StructType] = {
+    "servicing": SERVICING,
+    "instalments": INSTALMENTS,
+    "extract_lines": EXTRACT_LINES,
+}
+
 # Each table's key column, its first column.
 KEYS = {
     "borrowers": "Customer_ID",

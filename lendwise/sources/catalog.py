@@ -8,7 +8,7 @@ rules first so only conforming rows enter.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,10 +77,17 @@ def load_master(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     return df
 
 
-def append_rows(spark: SparkSession, table: str, rows: DataFrame, target: str) -> tuple[int, int]:
+def append_rows(
+    spark: SparkSession, table: str, rows: DataFrame, target: str, parents: Mapping[str, DataFrame] | None = None
+) -> tuple[int, int]:
     """Append ``rows`` of source ``table`` to the Parquet table at ``target`` (columns matched by
-    name), keeping out rows that break a per-row rule or reuse a key already present or
-    repeated in ``rows``. Returns (appended, refused)."""
+    name), keeping out rows that break a per-row rule, reuse a key already present or repeated in
+    ``rows``, or refer to a record that is not in its table of ``parents``. Loans need the parents
+    borrowers and branches, payments need loans. Returns (appended, refused)."""
+    parents = parents or {}
+    missing = {parent for child, _, parent in q.FOREIGN_KEYS if child == table} - set(parents)
+    if missing:
+        raise ValueError(f"appending to {table} needs the tables it refers to: {sorted(missing)}")
     schema = RAW_SCHEMAS[table]
     rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     key = q.KEYS[table]
@@ -95,7 +102,8 @@ def append_rows(spark: SparkSession, table: str, rows: DataFrame, target: str) -
         F.lit(key).alias("column_name"),
         F.col(key).cast("bigint").alias("key"),
     )
-    report = report.unionByName(clashes)
+    orphans = q.foreign_key_violations({**parents, table: rows}, children=[table])
+    report = report.unionByName(clashes).unionByName(orphans)
     passing, rejected = q.quarantine(table, rows, report)
     passing = passing.join(existing, key, "left_anti").cache()
     appended = passing.count()

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendwise.schema import RAW_SCHEMAS
+from lendwise.schema import LATER_SCHEMAS, RAW_SCHEMAS
 
 POSITION = "_position"
 
@@ -53,7 +53,7 @@ def read_table(
     raises :class:`SchemaMismatch` instead of reading columns by position. ``position`` adds
     the ``_position`` struct (file path, row index) that orders rows as delivered.
     """
-    declared = RAW_SCHEMAS[name]
+    declared = RAW_SCHEMAS[name] if name in RAW_SCHEMAS else LATER_SCHEMAS[name]
     path = table_path(data_dir, name)
     if validate:
         check_schema(spark.read.parquet(path).schema, declared, name)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from lendwise.schema import RAW_SCHEMAS
+from lendwise.schema import LATER_SCHEMAS, RAW_SCHEMAS
 from lendwise.sources.tables import POSITION
 
 DAY = dt.date(2023, 5, 17)
@@ -37,7 +37,7 @@ def payment(key: int, loan: int | None = 1, **values) -> dict:
 
 def table(spark: SparkSession, name: str, records: list[dict]) -> DataFrame:
     """The records as a delivered table of that name, in one partition."""
-    schema = RAW_SCHEMAS[name]
+    schema = (RAW_SCHEMAS | LATER_SCHEMAS)[name]
     money = {field.name for field in schema if isinstance(field.dataType, DecimalType)}
     rows = [
         tuple(Decimal(r[c]) if c in money and r.get(c) is not None else r.get(c) for c in schema.names) for r in records

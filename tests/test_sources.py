@@ -12,6 +12,7 @@ from lendwise.sources.catalog import append_rows, create_tables, load_csv, load_
 from lendwise.sources.files import read_csv, write_csv
 from lendwise.sources.tables import SchemaMismatch, check_schema, read_table
 from tests.compare import normalise
+from tests.records import borrower, branch, loan, table
 
 
 def test_schema_mismatch_fails(spark):
@@ -55,6 +56,15 @@ def test_create_tables_and_validated_append(spark, sf_small, scratch_dir):
     assert kept.filter(F.col("Branch_Name").isNull()).count() == 0
 
 
+def test_append_refuses_orphans(spark, scratch_dir):
+    parents = {"borrowers": table(spark, "borrowers", [borrower(1)]), "branches": table(spark, "branches", [branch(1)])}
+    loans = table(spark, "loans", [loan(1), loan(2, customer=7), loan(3, branch=7)])
+    with pytest.raises(ValueError):
+        append_rows(spark, "loans", loans, f"{scratch_dir}/loans")
+    assert append_rows(spark, "loans", loans, f"{scratch_dir}/loans", parents) == (1, 2)
+    assert [r.Loan_ID for r in spark.read.parquet(f"{scratch_dir}/loans").collect()] == [1]
+
+
 def test_load_master_refuses_a_loans_file(spark, sf_small):
     with pytest.raises(ValueError):
         load_master(spark, f"{sf_small}/loans.parquet")

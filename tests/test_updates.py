@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pandas as pd
 
+from lendwise.operators import updates as u
 from lendwise.plans import operations
 from tests.compare import normalise
 from tests.compare import raw_frame
+from tests.records import delivered, loan
 
 AUDIT_NOTE = "Default status changed by trigger"
 
@@ -68,3 +73,35 @@ def test_audit_append_is_idempotent(spark, odd_dir, scratch_dir):
     first = operations.write_default_audit(spark, odd_dir, root=scratch_dir).count()
     second = operations.write_default_audit(spark, odd_dir, root=scratch_dir).count()
     assert first == second > 0
+
+
+def test_history_opens_a_version_per_time_that_changes_something(spark):
+    first, second, third = (dt.datetime(2024, month, 1) for month in (1, 2, 3))
+
+    def update(at, rate=None, approval="Approved", default=None, key=1):
+        values = {"Interest_Rate": rate, "Approval_Status": approval, "Default_Status": default}
+        return values | {"Loan_ID": key, "Updated_At": at}
+
+    updates = [
+        update(third, default="Default"),
+        update(first, rate=12),
+        update(first, rate=11),  # the same time: only the later row shows
+        update(second, rate=11),  # changes nothing
+        update(None, rate=30),
+        update(first, rate=30, key=9),
+    ]
+    loans = delivered(spark, "loans", [loan(1), loan(1, Interest_Rate=20), loan(2, Default_Status=None)])
+    history = u.loan_status_history(loans, delivered(spark, "loan_updates", updates))
+    assert sorted(tuple(r) for r in history.collect()) == [
+        (1, 1, Decimal(10), "Approved", "No Default", None, first),
+        (1, 2, Decimal(11), "Approved", "No Default", first, third),
+        (1, 3, Decimal(11), "Approved", "Default", third, None),
+        (2, 1, Decimal(10), "Approved", None, None, None),
+    ]
+
+
+def test_last_version_is_the_updated_loan(spark, odd_dir, scratch_dir):
+    history = operations.loan_status_history(spark, odd_dir, root=scratch_dir).filter("Valid_To IS NULL")
+    current = operations.apply_loan_updates(spark, odd_dir, root=scratch_dir)
+    columns = ["Loan_ID", *u.UPDATED_FIELDS]
+    assert normalise(history.select(*columns).collect()) == normalise(current.select(*columns).collect())
