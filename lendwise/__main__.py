@@ -14,9 +14,9 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from lendwise.plans import cleaning, dashboard, explore, models, operations, reports, warehouse
+from lendwise.plans import cleaning, dashboard, explore, models, operations, reports, servicing, warehouse
 
-MODULES = (reports, operations, cleaning, explore, models, warehouse, dashboard)
+MODULES = (reports, operations, servicing, cleaning, explore, models, warehouse, dashboard)
 
 
 def jobs() -> dict[str, object]:

@@ -7,7 +7,7 @@ from lendwise.__main__ import jobs, main
 
 def test_cli_lists_every_job_and_runs_one(spark, sf_small, scratch_dir):
     names = set(jobs())
-    assert {"approval_rate_by_state", "warehouse_refresh", "kpis_by_month", "clean_loans"} <= names
+    assert {"approval_rate_by_state", "warehouse_refresh", "kpis_by_month", "clean_loans", "loan_arrears"} <= names
     assert "cleaned_tables" not in names and "star_from_raw" not in names
     assert main(["approval_rate_by_state", sf_small, "--output", f"{scratch_dir}/out", "--format", "json"]) == 0
     assert spark.read.json(f"{scratch_dir}/out").count() > 0
