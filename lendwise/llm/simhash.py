@@ -113,6 +113,12 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+def _with_root(rows: DataFrame, prints: DataFrame) -> DataFrame:
+    """Add ``root``, the smallest fingerprint that links lead to, to ``rows`` with a ``fingerprint``."""
+    roots = connected_components(linked_fingerprints(prints)).withColumnRenamed("node", "fingerprint")
+    return rows.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicate_groups(documents: DataFrame, words_per_shingle: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (long) and ``component_id`` for each row of ``documents``.
 
@@ -120,13 +126,7 @@ def near_duplicate_groups(documents: DataFrame, words_per_shingle: int = SHINGLE
     included; NULL ids are passed over.
     """
     prints = materialize(documents.select("doc_id", fingerprint(documents["text"], words_per_shingle).alias("fingerprint")))
-    roots = connected_components(linked_fingerprints(prints)).withColumnRenamed("node", "fingerprint")
-    firsts = (
-        prints.groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("first"))
-        .join(roots, "fingerprint", "left")
-        .withColumn("root", F.coalesce("root", "fingerprint"))
-    )
+    firsts = _with_root(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), prints)
     smallest = firsts.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = materialize(firsts.join(smallest, "root").select("fingerprint", "component_id"))
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -141,8 +141,13 @@ def duplicate_groups_of_documents(spark: SparkSession, folder: str) -> DataFrame
 def keep_one_per_group(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate group, with all its columns.
 
-    It is the one with the smallest doc_id; of rows that repeat an id, one stays. Rows without an
-    id can't be told apart from their group and stay only if nothing else represents it.
+    It is the one with the smallest doc_id; rows without an id come last, and among rows with the
+    same id the hash of the text decides. Of rows that repeat both id and text, one stays.
     """
-    kept = near_duplicate_groups(documents).select(F.col("component_id").alias("doc_id")).distinct()
-    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    text_hash = F.xxhash64(documents["text"])
+    prints = materialize(documents.select("doc_id", text_hash.alias("text_hash"), fingerprint(documents["text"]).alias("fingerprint")))
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
+    firsts = _with_root(prints.groupBy("fingerprint").agg(F.min(place).alias("first")), prints)
+    kept = firsts.groupBy("root").agg(F.min("first").alias("first")).select("first.doc_id", "first.text_hash")
+    same = documents["doc_id"].eqNullSafe(kept["doc_id"]) & (text_hash == kept["text_hash"])
+    return documents.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])

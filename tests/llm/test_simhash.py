@@ -65,3 +65,13 @@ def test_stage_keeps_one_of_each_group(spark):
     kept = keep_one_per_group(spark, rows, "")
     wanted = {row["component_id"] for row in near_duplicate_groups(rows).collect()}
     assert kept.columns == rows.columns and sorted(row["doc_id"] or 0 for row in kept.collect()) == sorted(i or 0 for i in wanted)
+
+
+def test_stage_loses_no_text_without_an_id_of_its_own(spark):
+    """Made-up rows whose ids are missing or repeated; every text but the copies is unlike the others."""
+    texts = {seed: invented(seed, 60) for seed in range(30, 36)}
+    rows = [(None, texts[30]), (None, texts[31]), (None, texts[31]), (5, texts[32]), (5, texts[33]), (5, texts[33])]
+    rows += [(7, texts[34]), (None, texts[34]), (8, texts[35]), (None, None), (3, "")]
+    kept = keep_one_per_group(spark, documents(spark, rows), "").select("doc_id", "text").collect()
+    wanted = [(None, texts[30]), (None, texts[31]), (5, texts[32]), (5, texts[33]), (7, texts[34]), (8, texts[35]), (3, "")]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, wanted))
