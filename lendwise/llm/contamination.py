@@ -67,12 +67,8 @@ def with_fingerprint(texts: DataFrame, short_lengths: list[int]) -> DataFrame:
     return hashed.select(*texts.columns, F.size("words").cast("long").alias("n_words"), F.array_distinct(marks).alias("marks"))
 
 
-def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Words of ``benchmark`` items (``item_id``, ``text``) found in ``documents`` (``doc_id``, ``text``).
-
-    Returns per document ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence of an item
-    window), ``items`` (ids, as sorted text, of items with such a window) and ``contaminated``.
-    """
+def _marked_and_found(documents: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents with the hash of their text as ``key``, and ``n_hit`` and ``items`` per suspect ``key``."""
     items = materialize(
         benchmark.select("item_id", "text", F.size(_words(_roughly_lowered(F.col("text")))).alias("length")).filter("length > 0")
     )
@@ -106,6 +102,16 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(F.max("n_hit").alias("n_hit"), F.max("items").alias("items"))
     )
+    return marked, found
+
+
+def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Words of ``benchmark`` items (``item_id``, ``text``) found in ``documents`` (``doc_id``, ``text``).
+
+    Returns per document ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence of an item
+    window), ``items`` (ids, as sorted text, of items with such a window) and ``contaminated``.
+    """
+    marked, found = _marked_and_found(documents, benchmark)
     hits = F.coalesce("n_hit", F.lit(0)).cast("long")
     return marked.join(found, "key", "left").select(
         "doc_id", "n_words", hits.alias("n_hit"),
@@ -163,7 +169,10 @@ def contamination_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_clean_documents(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """The documents that hold no benchmark passage, with all their columns."""
-    found = find_contamination(documents, read_corpus_table(spark, folder, "benchmark"))
-    dirty = materialize(found.filter("contaminated").select("doc_id").distinct())
-    return documents.join(dirty, documents["doc_id"].eqNullSafe(dirty["doc_id"]), "left_anti")
+    """The documents that hold no benchmark passage, with all their columns.
+
+    Their texts decide, as ids can be missing or repeated.
+    """
+    _, found = _marked_and_found(documents, read_corpus_table(spark, folder, "benchmark"))
+    dirty = materialize(found.filter("n_hit > 0").select(F.col("key").alias("dirty")))
+    return documents.join(dirty, F.xxhash64(documents["text"]) == dirty["dirty"], "left_anti")
