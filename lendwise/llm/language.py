@@ -45,6 +45,23 @@ def letters_of(text: str | None) -> bytes:
     return b" ".join((text or "").lower().encode().translate(_LETTERS).split())
 
 
+def sampled_pieces(known: DataFrame, texts_per_language: int, chars_per_text: int) -> DataFrame:
+    """``lang``, ``hash`` and ``piece`` of the different texts with the smallest hashes per language.
+
+    Copies are combined before texts are ranked, so that a text in many rows is ranked once.
+    """
+    by_hash = Window.partitionBy("lang").orderBy("hash")
+    piece = F.substring("text", F.floor(F.length("text") / 3).cast("int") + 1, F.lit(chars_per_text))
+    return (
+        known.select("lang", F.xxhash64("text").alias("hash"), piece.alias("piece"))
+        .groupBy("lang", "hash")
+        .agg(F.min("piece").alias("piece"))
+        .withColumn("place", F.row_number().over(by_hash))
+        .filter(F.col("place") <= texts_per_language)
+        .select("lang", "hash", "piece")
+    )
+
+
 def fit_dictionaries(
     labelled: DataFrame, texts_per_language: int = 320, chars_per_text: int = 320
 ) -> LanguageDictionaries:
@@ -54,20 +71,8 @@ def fit_dictionaries(
     ``chars_per_text`` characters from a third of the way into each, so that shared openings and
     closing licence lines don't fill a dictionary. Rows with a NULL in either column are ignored.
     """
-    by_hash = Window.partitionBy("lang").orderBy("hash")
     known = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    pieces = (
-        known.select(
-            "lang",
-            F.xxhash64("text").alias("hash"),
-            F.substring("text", F.floor(F.length("text") / 3).cast("int") + 1, F.lit(chars_per_text)).alias("piece"),
-        )
-        .withColumn("place", F.dense_rank().over(by_hash))
-        .filter(F.col("place") <= texts_per_language)
-        .groupBy("lang", "hash")
-        .agg(F.min("piece").alias("piece"))
-        .collect()
-    )
+    pieces = sampled_pieces(known, texts_per_language, chars_per_text).collect()
     counts = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
     languages = sorted(counts, key=lambda lang: (-counts[lang], lang))
     texts = {lang: [] for lang in languages}

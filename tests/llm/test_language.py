@@ -1,4 +1,4 @@
-from lendwise.llm.language import fit_dictionaries, keep_identified_documents, letters_of, predict_language
+from lendwise.llm.language import fit_dictionaries, keep_identified_documents, letters_of, predict_language, sampled_pieces
 
 from .rows import documents, invented, odd_texts
 
@@ -45,3 +45,11 @@ def test_stage_keeps_columns_and_clean_documents(spark):
 
 def test_letters_only():
     assert letters_of("Élan, 12 BIS!\n") == "élan bis".encode() and letters_of(None) == b""
+
+
+def test_copies_are_combined_before_texts_are_ranked(spark):
+    rows = spark.createDataFrame([(invented(i % 3, 60), "en") for i in range(30)] + [(invented(5, 60, "de"), "de")], "text string, lang string")
+    found = sampled_pieces(rows, 2, 100)
+    assert sorted(row["lang"] for row in found.collect()) == ["de", "en", "en"]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Window ") < plan.index("Aggregate ")  # a plan is printed from its last step down
