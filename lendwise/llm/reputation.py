@@ -28,6 +28,14 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ALLOW, BLOCK = "allow", "block"
 
 
+#: Frequent suffixes of two labels under which unrelated sites register. Under any other suffix, the
+#: registered domain is taken to be the last two labels of a host.
+TWO_PART_SUFFIXES = (
+    "ac.jp", "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br", "com.cn",
+    "com.mx", "com.tr", "com.tw", "gov.uk", "ne.jp", "net.au", "or.jp", "org.au", "org.uk",
+)
+
+
 @dataclass(frozen=True)
 class UrlRule:
     """A verdict for a host with its subdomains, for paths that begin with ``path``."""
@@ -73,6 +81,16 @@ def matching_rule(host: Column, path: Column, rules: tuple[UrlRule, ...]) -> Col
     return found
 
 
+def domain_and_suffix(host: Column) -> tuple[Column, Column]:
+    """The registered domain of a host and the suffix that it is registered under."""
+    last_two = F.substring_index(host, ".", -2)
+    long = last_two.isin(*TWO_PART_SUFFIXES)
+    return (
+        F.when(long, F.substring_index(host, ".", -3)).otherwise(last_two),
+        F.when(long, last_two).otherwise(F.substring_index(host, ".", -1)),
+    )
+
+
 def _prior_weight(groups: DataFrame, mean: Column) -> float:
     """Pages that a prior counts for, by the spread of the groups' rates around their parents'.
 
@@ -98,9 +116,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     hosts = outcomes.groupBy("host").agg(
         F.count("bad").alias("pages"), F.coalesce(F.sum(F.col("bad").cast("int")), F.lit(0)).alias("bad")
     )
-    hosts = materialize(
-        hosts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1))
-    )
+    domain, suffix = domain_and_suffix(F.col("host"))
+    hosts = materialize(hosts.withColumn("domain", domain).withColumn("suffix", suffix))
     total = hosts.agg(F.sum("bad").alias("bad"), F.sum("pages").alias("pages")).first()
     overall = (total["bad"] or 0) / total["pages"] if total["pages"] else 0.0
 

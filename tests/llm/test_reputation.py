@@ -38,6 +38,13 @@ def test_reputation_shrinks_small_hosts(spark):
     assert found["unseen.a.org"]["mean"] > found["h1.b.org"]["mean"]
 
 
+def test_sites_under_a_suffix_of_two_parts_are_told_apart(spark):
+    """Made-up outcomes of two unrelated sites."""
+    rows = [("www.a.co.uk", True)] * 200 + [("www.b.co.uk", False)] * 200 + [("new.a.co.uk", None), ("new.b.co.uk", None)]
+    found = {row["host"]: row["mean"] for row in host_reputation(spark.createDataFrame(rows, "host string, bad boolean")).collect()}
+    assert found["new.a.co.uk"] > 0.9 and found["new.b.co.uk"] < 0.1
+
+
 def test_hosts_full_of_blocked_pages_are_blocked(spark):
     urls = [f"http://spam.net/fr/{i}" for i in range(300)] + ["http://spam.net/other", "http://fine.net/other"] + ["http://fine.net/en/"] * 300
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
