@@ -10,7 +10,8 @@ Candidates. A signature is cut into bands; texts that agree in a whole band shar
 similarity of 0.8 miss each other in all 36 bands of five places once in 1.6 million cases.
 
 Verification. Sets are compared in full. A bucket's first member meets the others, and what links becomes one
-group. A bucket whose members are all in one group is done; in the others, the next members meet those of
+group; the members that share buckets with the most texts come first, as they are nearest to a group's
+middle. A bucket whose members are all in one group is done; in the others, the next members meet those of
 other groups, ever more of them at a time, until nothing is left to compare. So a bucket of thousands of near copies
 takes about one comparison per copy, and no link between groups is lost.
 
@@ -136,10 +137,11 @@ def grouped_sets(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame])
     """
     links = buckets.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     roots = links.toDF("node", "root")
-    waiting, turns = _undecided(buckets, roots), 1
+    met = buckets.join(buckets.groupBy("bucket").count(), "bucket").groupBy("node").agg((-F.sum("count")).alias("alone"))
+    waiting, turns = _undecided(buckets.join(met, "node"), roots), 1
     sets = sets_of(waiting.select("node").distinct())
     while waiting.limit(1).count():
-        turn = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
+        turn = F.row_number().over(Window.partitionBy("bucket").orderBy("alone", "node"))
         leaders = materialize(waiting.withColumn("turn", turn).filter(F.col("turn") <= turns).drop("turn"))
         near = 100 * F.least("n", "leader_n") >= MIN_PERCENT * F.greatest("n", "leader_n")
         pairs = (
