@@ -10,6 +10,9 @@ table, which is what makes the writes idempotent.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,6 +112,24 @@ def loan_status_history(loans: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def portfolio_as_of(loans: DataFrame, updates: DataFrame, times: Sequence[dt.datetime]) -> DataFrame:
+    """The loans applied for by each of ``times``, with the rate and statuses that held then.
+
+    A version of a loan is repeated for the times that fall into its validity, so one pass over the history
+    serves any number of times and no join compares periods.
+    """
+    asked = F.array(*[F.lit(time) for time in times])
+    after = F.col("Valid_From")
+    valid = F.filter(asked, lambda t: F.coalesce(after <= t, F.lit(True)) & F.coalesce(t < F.col("Valid_To"), F.lit(True)))
+    versions = loan_status_history(loans, updates).select("Loan_ID", F.explode(valid).alias("As_Of"), *UPDATED_FIELDS)
+    fixed = target_loans(loans).select("Loan_ID", "Customer_ID", "Branch_ID", "Loan_Type", "Loan_Amount", "Application_Date")
+    return (
+        versions.join(fixed, "Loan_ID")
+        .filter(F.col("Application_Date") <= F.to_date("As_Of"))
+        .select("As_Of", "Loan_ID", "Customer_ID", "Branch_ID", "Loan_Type", "Loan_Amount", *UPDATED_FIELDS)
+    )
+
+
 def default_status_changes(loans: DataFrame, updates: DataFrame) -> DataFrame:
     """Every default-status change the feed makes, before numbering.
 

@@ -10,11 +10,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise import __version__
+from lendwise.operators import duplicates as b
 from lendwise.operators import extracts as x
 from lendwise.operators import quality as q
 from lendwise.operators import updates as u
@@ -109,6 +111,22 @@ def loan_status_history(spark: SparkSession, data_dir: str, root: str | None = N
     )
 
 
+def borrower_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borrowers who are probably registered under two keys, with the approved amount they hold together."""
+    configure(spark)
+    return b.borrower_duplicates(*[read_table(spark, data_dir, t, position=True) for t in ("borrowers", "loans")])
+
+
+#: The ends of the years that the portfolio is reported for.
+YEAR_ENDS = tuple(dt.datetime(year, 12, 31, 23, 59, 59, tzinfo=dt.timezone.utc) for year in range(2021, 2025))
+
+
+def portfolio_as_of(spark: SparkSession, data_dir: str, times: Sequence[dt.datetime] = YEAR_ENDS) -> DataFrame:
+    """The portfolio's loans with the rate and statuses valid at past times, so that any report can be
+    rerun as of then."""
+    return u.portfolio_as_of(*_loans_and_updates(spark, data_dir), times)
+
+
 def load_csv_extracts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load a mixed delivery of CSV records into borrowers, branches, loans and payments and report
     every line's fate.

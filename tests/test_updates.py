@@ -105,3 +105,18 @@ def test_last_version_is_the_updated_loan(spark, odd_dir, scratch_dir):
     current = operations.apply_loan_updates(spark, odd_dir, root=scratch_dir)
     columns = ["Loan_ID", *u.UPDATED_FIELDS]
     assert normalise(history.select(*columns).collect()) == normalise(current.select(*columns).collect())
+
+
+def test_portfolio_as_of_past_times(spark):
+    """Loan 1 changes twice, loan 2 is applied for later, loan 3 has no date."""
+    utc = dt.timezone.utc
+    loans = [loan(1, Application_Date=dt.date(2021, 1, 5)), loan(2, Application_Date=dt.date(2022, 1, 1)), loan(3, Application_Date=None)]
+    changes = [
+        {"Loan_ID": 1, "Interest_Rate": 12, "Approval_Status": "Approved", "Updated_At": dt.datetime(2021, 6, 1, tzinfo=utc)},
+        {"Loan_ID": 1, "Approval_Status": "Approved", "Default_Status": "Default", "Updated_At": dt.datetime(2022, 1, 1, tzinfo=utc)},
+    ]
+    times = [dt.datetime(2021, 3, 1, tzinfo=utc), dt.datetime(2021, 12, 31, 23, 59, 59, tzinfo=utc), dt.datetime(2022, 1, 1, tzinfo=utc)]
+    tables = delivered(spark, "loans", loans), delivered(spark, "loan_updates", changes)
+    found = [(r.Loan_ID, int(r.Interest_Rate), r.Default_Status) for time in times for r in u.portfolio_as_of(*tables, [time]).orderBy("Loan_ID").collect()]
+    assert found == [(1, 10, "No Default"), (1, 12, "No Default"), (1, 12, "Default"), (2, 10, "No Default")]
+    assert u.portfolio_as_of(*tables, times).groupBy("As_Of").count().orderBy("As_Of").toPandas()["count"].tolist() == [1, 1, 2]
