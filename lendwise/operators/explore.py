@@ -125,3 +125,25 @@ def top_default_states(master: DataFrame, k: int = 10) -> DataFrame:
         .orderBy(F.desc("Default_Rate"), F.asc("State"))
         .limit(k)
     )
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """One row per column: its type, non-NULL and distinct values and, for numbers, minimum, maximum and mean.
+
+    Values are counted per column and value first, with partial counts in every task, so the exact number
+    of distinct values takes no buffer that holds them all, and a frequent value no more room than a rare one.
+    """
+    kinds = dict(df.dtypes)
+    numeric = [c for c, kind in kinds.items() if kind in ("bigint", "int", "double")]
+    cells = F.array(*[F.struct(F.lit(c).alias("Column_Name"), F.col(f"`{c}`").cast("string").alias("_value")) for c in kinds])
+    number = F.when(F.col("Column_Name").isin(numeric), F.col("_value")).try_cast("double")
+    counted = df.select(F.inline(cells)).groupBy("Column_Name", "_value").agg(F.count("_value").alias("_rows"))
+    found = counted.groupBy("Column_Name").agg(
+        F.sum("_rows").alias("Filled"),
+        F.count("_value").alias("Distinct_Values"),
+        F.min(number).alias("Minimum"),
+        F.max(number).alias("Maximum"),
+        (F.sum(number * F.col("_rows")) / F.sum(F.when(number.isNotNull(), F.col("_rows")))).alias("Mean"),
+    )
+    types = F.create_map(*[F.lit(x) for pair in kinds.items() for x in pair])
+    return found.select("Column_Name", types[F.col("Column_Name")].alias("Column_Type"), *found.columns[1:])

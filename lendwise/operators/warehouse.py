@@ -158,15 +158,24 @@ def _headline(customers: DataFrame, loans: DataFrame, payments: DataFrame) -> Da
 
 
 KPI_NAMES = ("customers", "loans", "approved_loans", "defaulted_loans", "revenue")
+_STACKED = "stack(5, " + ", ".join(f"'{k}', {k}" for k in KPI_NAMES) + ") as (KPI, v)"
+
+
+def compare_kpis(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Headline KPIs of two versions of the cleaned tables and the change from one to the other."""
+    old, new = [
+        _headline(t["borrowers"], t["loans"], t["payments"]).selectExpr(_STACKED).select("KPI", F.coalesce("v", F.lit(0.0)).alias(name))
+        for t, name in ((before, "Value_Before"), (after, "Value_After"))
+    ]
+    return old.join(new, "KPI").withColumn("Change", F.col("Value_After") - F.col("Value_Before"))
 
 
 def reconcile_kpis(cleaned: dict[str, DataFrame], star: Star) -> DataFrame:
     """Headline KPIs of the cleaned layer next to the star's; Difference 0 when faithful."""
     left = _headline(cleaned["borrowers"], cleaned["loans"], cleaned["payments"])
     right = _headline(star.dim_customers, star.fact_loans, star.fact_payments)
-    stack = "stack(5, " + ", ".join(f"'{k}', {k}" for k in KPI_NAMES) + ") as (KPI, v)"
-    lv = left.selectExpr(stack).withColumnRenamed("v", "Cleaned_Value")
-    rv = right.selectExpr(stack).withColumnRenamed("v", "Reporting_Value")
+    lv = left.selectExpr(_STACKED).withColumnRenamed("v", "Cleaned_Value")
+    rv = right.selectExpr(_STACKED).withColumnRenamed("v", "Reporting_Value")
     return lv.join(rv, "KPI").select(
         "KPI",
         "Cleaned_Value",

@@ -17,16 +17,18 @@ from pyspark.sql import functions as F
 
 from lendwise import __version__
 from lendwise.operators import duplicates as b
+from lendwise.operators import explore as e
 from lendwise.operators import extracts as x
 from lendwise.operators import quality as q
 from lendwise.operators import updates as u
 from lendwise.operators import warehouse as w
-from lendwise.plans.cleaning import cleaned_tables, master_table
+from lendwise.plans.cleaning import CLEANERS, cleaned_tables, master_table
 from lendwise.schema import KEYS, RAW_SCHEMAS
 from lendwise.session import configure
+from lendwise.sources.catalog import load_master
 from lendwise.sources.files import path_exists, read_text, source_fingerprint, write_csv, write_text
 from lendwise.sources.layers import layer_path, source_tag, write_table
-from lendwise.sources.tables import read_table
+from lendwise.sources.tables import POSITION, read_table
 
 MODEL_VERSION = f"lendwise-{__version__}"
 
@@ -152,13 +154,40 @@ def _extracted(spark: SparkSession, data_dir: str, table: str, root: str | None)
     return layer_path(spark, "operational", f"{table}_extracted", data_dir, root)
 
 
-def extended_table(spark: SparkSession, data_dir: str, table: str, root: str | None = None) -> DataFrame:
-    """A raw table with the rows that :func:`load_csv_extracts` appended to it."""
-    delivered = read_table(spark, data_dir, table)
+def extended_table(
+    spark: SparkSession, data_dir: str, table: str, root: str | None = None, position: bool = False
+) -> DataFrame:
+    """A raw table with the rows that :func:`load_csv_extracts` appended to it; with ``position``, these
+    come after all delivered rows."""
+    delivered = read_table(spark, data_dir, table, position=position)
     path = _extracted(spark, data_dir, table, root)
     if not path_exists(spark, path):
         return delivered
-    return delivered.unionByName(spark.read.schema(RAW_SCHEMAS[table]).parquet(path))
+    added = spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
+    if position:
+        # "~" sorts after the scheme or slash that a file path begins with.
+        place = F.struct(F.concat(F.lit("~"), F.col("_metadata.file_path")).alias("file"), F.col("_metadata.row_index").alias("row"))
+        added = added.withColumn(POSITION, place)
+    return delivered.unionByName(added)
+
+
+def refresh_after_delivery(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Take a CSV delivery into the portfolio: load its valid records, rebuild the cleaned tables with them and
+    compare the headline KPIs before and after.
+
+    Medians and caps take in the new rows. The rebuilt tables are written beside those of the source, and
+    :func:`tables_after_delivery` reads them. Loading and rebuilding replace earlier output, so a rerun changes nothing.
+    """
+    load_csv_extracts(spark, data_dir, root)
+    for table, clean in CLEANERS.items():
+        rebuilt = clean(extended_table(spark, data_dir, table, root, position=True))
+        write_table(rebuilt, layer_path(spark, "cleaned", f"{table}_after_delivery", data_dir, root))
+    return w.compare_kpis(cleaned_tables(spark, data_dir), tables_after_delivery(spark, data_dir, root))
+
+
+def tables_after_delivery(spark: SparkSession, data_dir: str, root: str | None = None) -> dict[str, DataFrame]:
+    """The cleaned tables that :func:`refresh_after_delivery` wrote."""
+    return {t: spark.read.parquet(layer_path(spark, "cleaned", f"{t}_after_delivery", data_dir, root)) for t in CLEANERS}
 
 
 AUDIT_KEY = ("Loan_ID", "Changed_At", "Old_Default_Status", "New_Default_Status")
@@ -217,6 +246,14 @@ def export_cleaned_csv(spark: SparkSession, data_dir: str, root: str | None = No
     return spark.createDataFrame(report, "table_name string, rows bigint")
 
 
+def master_export_profile(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Export the master table as CSV, read it back from the text files and profile every column, before
+    exploration or training starts from the export."""
+    path = layer_path(spark, "exports", "master_dataset_profiled", data_dir, root)
+    write_csv(master_table(spark, data_dir), path)
+    return e.column_profile(load_master(spark, path, "csv"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Batch refresh
 # ---------------------------------------------------------------------------------------------

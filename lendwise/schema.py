@@ -132,3 +132,14 @@ PAID = "Paid"
 DELINQUENT_STATUSES = ("Late", "Missed")
 HIGH_RISK_CATEGORIES = ("Very High Risk", "High Risk")
 AUDIT_NOTE = "Default status changed by trigger"
+
+#: The per-loan master table: the cleaned loan, its borrower, its payments and the risk features.
+MASTER = (
+    "Loan_ID bigint, Customer_ID bigint, Branch_ID bigint, Loan_Amount double, Loan_Term double, Interest_Rate double, "
+    "Loan_Type string, Application_Date date, Approval_Status string, Default_Status string, "
+    "Name string, Age double, Gender string, Marital_Status string, Education string, Occupation string, "
+    "Annual_Income double, Credit_Score double, City string, State string, "
+    "payment_count bigint, total_payment_amount double, paid_payments bigint, late_or_missed bigint, "
+    "Debt_to_Income_Ratio double, Payment_Compliance_Score double, Risk_Category string, Customer_Risk_Score double, "
+    "Default_Target int, Approval_Target int"
+)

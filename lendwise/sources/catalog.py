@@ -12,10 +12,11 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendwise.operators import quality as q
-from lendwise.schema import RAW_SCHEMAS
-from lendwise.sources.files import path_exists, read_csv
+from lendwise.schema import MASTER, RAW_SCHEMAS
+from lendwise.sources.files import CSV_OPTIONS, path_exists, read_csv
 
 AUDIT_SCHEMA = (
     "Audit_ID bigint, Loan_ID bigint, Old_Default_Status string, New_Default_Status string, "
@@ -49,32 +50,44 @@ def load_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
     return read_csv(spark, path, RAW_SCHEMAS[table])
 
 
-MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A", "-NaN", "n/a")
+MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A", "-NaN", "n/a", "\\N")
+
+#: Types tried for a column of text, the narrowest first.
+INFERRED_TYPES = ("bigint", "double", "date", "timestamp", "boolean")
 
 
 def read_csv_inferred(spark: SparkSession, path: str, date_cols: Iterable[str] = ()) -> DataFrame:
-    """Read a headed CSV by column name with inferred types, turning the usual missing-value
-    tokens into NULL and parsing ``date_cols`` as dates."""
-    df = spark.read.options(header="true", inferSchema="true", escape='"', multiLine="true").csv(path)
-    out = []
-    for field in df.schema.fields:
-        c = F.col(field.name)
-        if field.dataType.simpleString() == "string":
-            c = F.when(F.trim(c).isin(*MISSING_TOKENS), F.lit(None)).otherwise(c)
-        if field.name in set(date_cols):
-            c = F.to_date(c)
-        out.append(c.alias(field.name))
-    return df.select(*out)
+    """Read a headed CSV by column name with inferred types.
+
+    Missing-value tokens become NULL before types are inferred, so ``NA`` among numbers leaves a column
+    of numbers. A column gets the narrowest type that holds all its values, and ``date_cols`` are dates.
+    """
+    text = spark.read.options(header="true", escape='"', multiLine="true").csv(path)
+    names = {f"c{i}": name for i, name in enumerate(text.columns)}
+    text = text.toDF(*names)
+    text = text.select(*[F.when(~F.trim(c).isin(*MISSING_TOKENS), F.col(c)).alias(c) for c in names])
+    fits = [
+        (F.count(F.col(c).try_cast(kind)) == F.count(c)).alias(f"{c} {kind}") for c in names for kind in INFERRED_TYPES
+    ]
+    fit = text.agg(*fits, *[F.count(c).alias(c) for c in names]).first()
+
+    def kind_of(column: str) -> str:
+        if names[column] in set(date_cols):
+            return "date"
+        return next((kind for kind in INFERRED_TYPES if fit[column] and fit[f"{column} {kind}"]), "string")
+
+    return text.select(*[F.col(c).try_cast(kind_of(c)).alias(name) for c, name in names.items()])
 
 
 def load_master(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a stored master table; fail clearly when it lacks the borrower columns (a raw loans
-    file is not a master table)."""
-    df = spark.read.parquet(path) if fmt == "parquet" else read_csv_inferred(spark, path, ["Application_Date"])
-    missing = [c for c in ("Annual_Income", "Credit_Score", "payment_count") if c not in df.columns]
+    """Read a stored or exported master table with its declared types; fail clearly when the file holds
+    other columns (a raw loans file is not a master table)."""
+    schema = StructType.fromDDL(MASTER)
+    found = spark.read.parquet(path) if fmt == "parquet" else spark.read.options(**CSV_OPTIONS).csv(path)
+    missing = [c for c in schema.names if c not in found.columns]
     if missing:
         raise ValueError(f"{path} is not a master table: missing {missing}")
-    return df
+    return found if fmt == "parquet" else read_csv(spark, path, schema)
 
 
 def append_rows(

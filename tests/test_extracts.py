@@ -57,6 +57,20 @@ def test_every_line_has_its_fate_and_a_rerun_adds_nothing(spark, delivery, scrat
     assert {r.Loan_ID: r.Interest_Rate for r in loans} == {1: Decimal(10), 20: Decimal("9.5")}
 
 
+def test_delivery_reaches_the_cleaned_tables_once(spark, delivery, scratch_dir):
+    for _ in range(2):
+        found = {r.KPI: (r.Value_Before, r.Value_After, r.Change) for r in operations.refresh_after_delivery(spark, delivery, scratch_dir).collect()}
+        assert found == {
+            "customers": (1.0, 2.0, 1.0),
+            "loans": (1.0, 2.0, 1.0),
+            "approved_loans": (1.0, 2.0, 1.0),
+            "defaulted_loans": (0.0, 0.0, 0.0),
+            "revenue": (10.0, 20.0, 10.0),
+        }
+    loans = operations.tables_after_delivery(spark, delivery, scratch_dir)["loans"]
+    assert sorted(r.Loan_ID for r in loans.collect()) == [1, 20]
+
+
 @pytest.mark.parametrize(
     "record",
     [
