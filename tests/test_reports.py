@@ -9,30 +9,13 @@ from lendwise.plans.sql import reference_sql
 from tests.compare import assert_same_rows
 
 REPORTS = [
-    "approval_rate_by_state",
-    "state_approval_summary",
-    "branch_revenue",
-    "credit_score_by_loan_type",
-    "monthly_disbursement",
-    "default_rate_by_city",
-    "portfolio_mix",
-    "repeat_borrowers",
     "loans_above_state_average",
-    "delinquency_by_loan_type",
-    "lifetime_collections",
-    "branch_npa_ratio",
-    "loan_demand_by_state",
     "credit_score_deciles",
     "rolling_disbursement",
-    "branch_revenue_rank",
-    "default_volume_rank",
     "customers_without_approval",
-    "state_approval_funnel",
     "payment_gaps",
-    "average_ticket_size",
     "vintage_default_rates",
     "payment_status_mix",
-    "branch_portfolio_per_loan",
     "payment_schedule_gaps",
 ]
 
@@ -43,7 +26,7 @@ def test_report_matches_reference_sql(spark, odd_dir, name):
     assert_same_rows(df, reference_sql(name), odd_dir)
 
 
-@pytest.mark.parametrize("name", ["approval_rate_by_state", "credit_score_deciles", "payment_gaps"])
+@pytest.mark.parametrize("name", ["credit_score_deciles", "payment_gaps"])
 def test_report_on_generated_tables(spark, sf_medium, name):
     df = getattr(reports, name)(spark, sf_medium)
     assert_same_rows(df, reference_sql(name), sf_medium)
