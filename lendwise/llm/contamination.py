@@ -5,10 +5,11 @@ that share ten successive words share a whole window and therefore its smallest
 fingerprints misses no passage of that length. Items of fewer than ten words are looked up by one
 hash of all their words.
 
-The join only names candidate items for a text. Hits are then extended: every run of item words in
-the text is compared word by word, and the covered words are counted. Fingerprints are joined per
-distinct text, so copies of a text don't multiply the work, and whole texts are read again only
-where the join found something. Everything here is DataFrame operations.
+The join only names suspect texts. Hits are then extended: every run of ten words of a suspect becomes a
+row, is joined with the items' runs by a 128-bit hash of its words, and the words under the matching runs are
+counted. Rows and time thus grow with the length of a text, however much of it is benchmark text.
+Fingerprints and runs are joined per distinct text, so copies don't multiply the work, and whole texts are read
+again only where the first join found something. Everything here is DataFrame operations.
 
 Defined results: NULL and empty texts have no words and no hits; an item without words matches
 nothing; repeated items count as often as their different ids.
@@ -16,7 +17,7 @@ nothing; repeated items count as often as their different ids.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendwise.llm.corpus import read_corpus_table
@@ -67,42 +68,54 @@ def with_fingerprint(texts: DataFrame, short_lengths: list[int]) -> DataFrame:
     return hashed.select(*texts.columns, F.size("words").cast("long").alias("n_words"), F.array_distinct(marks).alias("marks"))
 
 
+def _run_keys(words: Column, span: int) -> Column:
+    """Place and 128-bit hash of every run of ``span`` successive words."""
+
+    def hashed(*run: Column) -> Column:
+        return F.struct(F.xxhash64(F.lit(span), *run).alias("low"), F.xxhash64(F.lit(-span), *run).alias("high"))
+
+    return F.transform(
+        _runs(words, span, hashed), lambda run, i: F.struct(i.alias("at"), (i + span).alias("end"), run["low"].alias("low"), run["high"].alias("high"))
+    )
+
+
 def _marked_and_found(documents: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents with the hash of their text as ``key``, and ``n_hit`` and ``items`` per suspect ``key``."""
+    """The documents with the hash of their text as ``key``, and ``n_hit`` and ``items`` per contaminated ``key``."""
     items = materialize(
-        benchmark.select("item_id", "text", F.size(_words(_roughly_lowered(F.col("text")))).alias("length")).filter("length > 0")
+        benchmark.filter("item_id IS NOT NULL")
+        .select("item_id", "text", F.size(_words(_roughly_lowered(F.col("text")))).alias("length"))
+        .filter("length > 0")
     )
     short = sorted(row["length"] for row in items.filter(F.col("length") < WINDOW_WORDS).select("length").distinct().collect())
+    spans = [*short, WINDOW_WORDS]
     exact = items.withColumn("words", words_of(F.col("text")))
-    windows = _runs(F.col("words"), WINDOW_WORDS, lambda *run: F.concat_ws(" ", *run))
-    item_windows = materialize(
-        exact.select(
-            "item_id",
-            F.least("length", F.lit(WINDOW_WORDS)).alias("span"),
-            F.when(F.col("length") < WINDOW_WORDS, F.array(F.concat_ws(" ", "words"))).otherwise(windows).alias("windows"),
-        )
-    )
+    # An item of fewer words than a window is one run of all its words.
+    runs = F.concat(*[F.when(F.least("length", F.lit(WINDOW_WORDS)) == span, _run_keys(F.col("words"), span)).otherwise(F.array()) for span in spans])
+    item_runs = materialize(exact.select("item_id", F.inline(runs)).select("item_id", "low", "high").distinct())
     item_marks = materialize(
         with_fingerprint(items, short)
         .withColumn("whole", F.array(_whole_hash(_words(_roughly_lowered(F.col("text"))), short)))
-        .select("item_id", F.explode(F.when(F.col("length") < WINDOW_WORDS, F.col("whole")).otherwise(F.col("marks"))).alias("mark"))
+        .select(F.explode(F.when(F.col("length") < WINDOW_WORDS, F.col("whole")).otherwise(F.col("marks"))).alias("mark"))
         .distinct()
     )
 
     key = F.xxhash64("text")
     marked = materialize(with_fingerprint(documents.select("doc_id", "text"), short).select("doc_id", key.alias("key"), "n_words", "marks"))
-    pairs = materialize(
-        marked.select("key", F.explode("marks").alias("mark")).join(item_marks, "mark").select("key", "item_id").distinct()
+    suspects = materialize(marked.select("key", F.explode("marks").alias("mark")).join(item_marks, "mark", "left_semi").select("key").distinct())
+    texts = documents.select(key.alias("key"), "text").join(suspects, "key", "left_semi").dropDuplicates(["key"])
+    hits = materialize(
+        texts.withColumn("words", words_of(F.col("text")))
+        .select("key", F.inline(F.concat(*[_run_keys(F.col("words"), span) for span in spans])))
+        .join(item_runs.select("low", "high").distinct(), ["low", "high"], "left_semi")
     )
-    suspects = documents.select(key.alias("key"), "text").join(materialize(pairs.select("key").distinct()), "key", "left_semi")
-    found = materialize(
-        suspects.join(pairs.join(item_windows, "item_id").groupBy("key").agg(F.collect_list(F.struct("item_id", "span", "windows")).alias("items")), "key")
-        .withColumn("words", words_of(F.col("text")))
-        .transform(lambda texts: _extended(texts, [*short, WINDOW_WORDS]))
-        .groupBy("key")
-        .agg(F.max("n_hit").alias("n_hit"), F.max("items").alias("items"))
+    before = F.max("end").over(Window.partitionBy("key").orderBy("at", "end").rowsBetween(Window.unboundedPreceding, -1))
+    new_words = F.greatest(F.col("end") - F.greatest("at", F.coalesce("before", F.lit(0))), F.lit(0))
+    covered = hits.withColumn("before", before).groupBy("key").agg(F.sum(new_words).alias("n_hit"))
+    ids = (
+        hits.select("key", "low", "high").distinct().join(item_runs, ["low", "high"])
+        .groupBy("key").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     )
-    return marked, found
+    return marked, materialize(covered.join(ids, "key"))
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -128,35 +141,6 @@ def _whole_hash(words: Column, lengths: list[int]) -> Column:
     return found
 
 
-def _occurrences(runs: Column, shared: Column, span: int) -> Column:
-    """Places (``at``, ``end``) of the ``runs`` of ``span`` words that are among the ``shared`` ones."""
-    places = F.transform(runs, lambda run, i: F.when(F.array_contains(shared, run), F.struct(i.alias("at"), (i + span).alias("end"))))
-    return F.filter(places, lambda place: place.isNotNull())
-
-
-def _extended(texts: DataFrame, spans: list[int]) -> DataFrame:
-    """``key``, ``n_hit`` and ``items`` from ``words`` and the candidate ``items`` of each text."""
-    words = F.col("words")
-    for span in spans:
-        texts = texts.withColumn(f"runs{span}", _runs(words, span, lambda *run: F.concat_ws(" ", *run)))
-        wanted = F.flatten(F.transform(F.filter("items", lambda item: item["span"] == span), lambda item: item["windows"]))
-        texts = texts.withColumn(f"shared{span}", F.array_intersect(f"runs{span}", wanted))
-    shared = F.concat(*[F.col(f"shared{span}") for span in spans])
-    hits = F.array_sort(F.concat(*[_occurrences(F.col(f"runs{span}"), F.col(f"shared{span}"), span) for span in spans]))
-    covered = F.aggregate(
-        hits,
-        F.struct(F.lit(0).alias("words"), F.lit(0).alias("end")),
-        lambda so_far, hit: F.struct(
-            (so_far["words"] + F.greatest(hit["end"] - F.greatest(so_far["end"], hit["at"]), F.lit(0))).alias("words"),
-            F.greatest(so_far["end"], hit["end"]).alias("end"),
-        ),
-        lambda so_far: so_far["words"],
-    )
-    matching = F.filter("items", lambda item: F.arrays_overlap(item["windows"], F.col("shared")))
-    ids = F.array_sort(F.array_distinct(F.transform(matching, lambda item: item["item_id"].cast("string"))))
-    return texts.withColumn("shared", shared).select("key", covered.alias("n_hit"), ids.alias("items"))
-
-
 def contamination_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark words in every document, with a digest of the items that they come from."""
     found = find_contamination(read_corpus_table(spark, folder, "documents"), read_corpus_table(spark, folder, "benchmark"))

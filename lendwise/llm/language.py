@@ -48,18 +48,20 @@ def letters_of(text: str | None) -> bytes:
 def sampled_pieces(known: DataFrame, texts_per_language: int, chars_per_text: int) -> DataFrame:
     """``lang``, ``hash`` and ``piece`` of the different texts with the smallest hashes per language.
 
-    Copies are combined before texts are ranked, so that a text in many rows is ranked once.
+    Copies are combined before texts are ranked, so that a text in many rows is ranked once. Each of 16
+    shares of a language is ranked on its own first, and only its best texts meet the others.
     """
-    by_hash = Window.partitionBy("lang").orderBy("hash")
     piece = F.substring("text", F.floor(F.length("text") / 3).cast("int") + 1, F.lit(chars_per_text))
-    return (
+    pieces = (
         known.select("lang", F.xxhash64("text").alias("hash"), piece.alias("piece"))
         .groupBy("lang", "hash")
         .agg(F.min("piece").alias("piece"))
-        .withColumn("place", F.row_number().over(by_hash))
-        .filter(F.col("place") <= texts_per_language)
-        .select("lang", "hash", "piece")
+        .withColumn("share", F.pmod("hash", F.lit(16)))
     )
+    for group in (["lang", "share"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("hash"))
+        pieces = pieces.withColumn("place", place).filter(F.col("place") <= texts_per_language)
+    return pieces.select("lang", "hash", "piece")
 
 
 def fit_dictionaries(
@@ -145,6 +147,12 @@ def languages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_identified_documents(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """The documents whose language can be told, with all their columns."""
-    found = predict_language(documents["text"], _learned(documents.select("doc_id", "text", "lang")))
+    """The documents whose language can be told, with all their columns.
+
+    Without a labelled document there is nothing to judge by, and all are kept.
+    """
+    dictionaries = _learned(documents.select("doc_id", "text", "lang"))
+    if not dictionaries.languages:
+        return documents
+    found = predict_language(documents["text"], dictionaries)
     return documents.filter(~found["rejected"])

@@ -3,11 +3,11 @@
 A sketch keeps every shingle hash below a fixed fraction of the hash range. Texts of very different
 length thus sample their shared shingles alike: the sketch of a union is the union of the sketches,
 and the share of a small text's hashes found in a large one estimates how much of it is contained.
-The smallest hash is kept even if it lies above the threshold, so that short texts have one too.
+The rule is the same for every length, so a short text may have few hashes or none.
 
-Defined results: NULL and empty texts have the empty sketch, which is like another empty one (1)
-and unlike any other (0). A text with fewer words than a shingle is one shingle; a text without
-words is hashed whole.
+Defined results: NULL and empty texts have the empty sketch. An empty sketch tells nothing about likeness,
+so it is unlike every other (0); equal texts are alike (1) whatever their sketches. A text with fewer
+words than a shingle is one shingle; a text without words is hashed whole.
 """
 
 from __future__ import annotations
@@ -46,19 +46,18 @@ def sketch(text: str | None, words_per_shingle: int = SHINGLE_WORDS, fraction: f
     hashes = np.zeros(total, np.uint64)
     for i in range(size):
         hashes = mixed(hashes * np.uint64(31) + words[i : i + total] + np.uint64(1))
-    below = hashes[hashes < np.uint64(int(fraction * 2**64))]
-    return np.unique(below) if len(below) else hashes.min(keepdims=True)
+    return np.unique(hashes[hashes < np.uint64(int(fraction * 2**64))])
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Estimated share of common shingles among all shingles of two texts (Jaccard), from 0 to 1."""
     common = len(np.intersect1d(a, b, assume_unique=True))
-    return common / (len(a) + len(b) - common) if len(a) or len(b) else 1.0
+    return common / (len(a) + len(b) - common) if len(a) or len(b) else 0.0
 
 
 def containment(part: np.ndarray, whole: np.ndarray) -> float:
     """Estimated share of one text's shingles that occur in another, from 0 to 1."""
-    return len(np.intersect1d(part, whole, assume_unique=True)) / len(part) if len(part) else 1.0
+    return len(np.intersect1d(part, whole, assume_unique=True)) / len(part) if len(part) else 0.0
 
 
 def encoded(hashes: np.ndarray) -> str:
@@ -133,8 +132,8 @@ def _compared(doc_id: int | None, text: str, own: np.ndarray, following: str, ne
         "edited_sha256": hashlib.sha256(edited.encode()).hexdigest(),
         "fingerprint": encoded(own),
         "edited_fingerprint": encoded(changed),
-        "near_edited": likeness(own, changed),
-        "near_next": likeness(own, next_own),
+        "near_edited": 1.0 if text == edited else likeness(own, changed),
+        "near_next": 1.0 if text == following else likeness(own, next_own),
     }
 
 

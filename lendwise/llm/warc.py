@@ -99,14 +99,17 @@ def split_records(stream: Iterator[bytes]) -> Iterator[bytes]:
 
 
 def inflated(stream: Iterator[bytes]) -> Iterator[bytes]:
-    """The contents of a gzip stream of one or more members."""
-    member = zlib.decompressobj(31)
+    """The contents of a gzip stream of one or more members; one that is cut short is an error."""
+    member, begun = zlib.decompressobj(31), False
     for part in stream:
         while part:
+            begun = True
             yield member.decompress(part)
             part = member.unused_data
             if member.eof:
-                member = zlib.decompressobj(31)
+                member, begun = zlib.decompressobj(31), False
+    if begun:
+        raise ValueError("the archive's gzip stream ends early, so records may be missing")
 
 
 def _parts(file: pa.NativeFile) -> Iterator[bytes]:

@@ -1,3 +1,5 @@
+import zstandard
+
 from lendwise.llm.language import fit_dictionaries, keep_identified_documents, letters_of, predict_language, sampled_pieces
 
 from .rows import documents, invented, odd_texts
@@ -43,6 +45,31 @@ def test_stage_keeps_columns_and_clean_documents(spark):
     assert kept.columns == rows.columns and {row["doc_id"] for row in kept.collect()} == set(range(12))
 
 
+def test_stage_without_labels_keeps_everything(spark):
+    for rows in (documents(spark, odd_texts(), lang=None), documents(spark, [])):
+        assert keep_identified_documents(spark, rows, "").count() == rows.count()
+
+
+def _plain_prediction(text, dictionaries):
+    """Compress each block with each dictionary through zstandard's plain interface."""
+    data, sizes = letters_of(text), []
+    for raw in dictionaries.texts:
+        packer = zstandard.ZstdCompressor(level=5, dict_data=zstandard.ZstdCompressionDict(raw, dict_type=zstandard.DICT_TYPE_RAWCONTENT), write_content_size=False)
+        sizes.append(sum(len(packer.compress(data[at : at + 4096])) for at in range(0, len(data), 4096)))
+    best = min(range(len(sizes)), key=sizes.__getitem__)
+    rest = min(size for i, size in enumerate(sizes) if i != best)
+    return dictionaries.languages[best], (rest - sizes[best]) / rest
+
+
+def test_prediction_equals_plain_compression(spark):
+    model = fit_dictionaries(_labelled(spark, range(20)))
+    texts = [invented(seed, words, lang) for seed, (words, lang) in enumerate([(5, "en"), (60, "de"), (3000, "en"), (40, "de")])]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    for text, found in rows.select("text", predict_language(rows["text"], model)).collect():
+        lang, score = _plain_prediction(text, model)
+        assert found["lang"] == lang and abs(found["score"] - score) < 0.02
+
+
 def test_letters_only():
     assert letters_of("Élan, 12 BIS!\n") == "élan bis".encode() and letters_of(None) == b""
 

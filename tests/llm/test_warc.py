@@ -1,9 +1,10 @@
 import gzip
 import re
+import zlib
 
 import pytest
 
-from lendwise.llm.warc import inflated, normalise_archives, payload_digest, read_archives, split_records, write_archives
+from lendwise.llm.warc import format_record, inflated, normalise_archives, payload_digest, read_archives, split_records, write_archives
 
 #: Made-up pages: copies, empty ones, line breaks that look like record ends, an address with a break in it.
 PAGES = [
@@ -51,6 +52,18 @@ def test_a_cut_archive_is_an_error():
         list(split_records(iter([b"WARC/1.1\r\nContent-Length: 10\r\n\r\nshort"])))
 
 
+def test_a_cut_gzip_stream_is_an_error():
+    """Ten made-up records, cut at every place: between two records the contents alone look whole."""
+    packer, packed = zlib.compressobj(1, zlib.DEFLATED, 31), b""
+    for i in range(10):
+        packed += packer.compress(format_record(str(i), None, b"x" * i, None, "2024-01-01")) + packer.flush(zlib.Z_FULL_FLUSH)
+    whole = packed + packer.flush()
+    assert len(list(split_records(inflated(iter([whole, whole]))))) == 20
+    for end in range(1, len(whole), 7):
+        with pytest.raises(ValueError):
+            list(split_records(inflated(iter([whole[:end]]))))
+
+
 def test_no_pages(spark, scratch_dir):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_archives(normalise_archives(write_archives(none, f"{scratch_dir}/a"), f"{scratch_dir}/b")).collect() == []
