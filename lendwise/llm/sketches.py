@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lendwise.llm.corpus import mixed, read_corpus_table, word_hashes
 
 SHINGLE_WORDS = 5
-FRACTION = 1 / 8
+FRACTION = 1 / 4
 _SCHEMA = pa.schema(
     [("doc_id", pa.int64()), ("n_chars", pa.int64())]
     + [(name, pa.string()) for name in ("edited_sha256", "fingerprint", "edited_fingerprint")]
