@@ -146,3 +146,38 @@ def test_growth_compares_with_the_same_dates_a_year_earlier(spark):
     assert {r.Year_Month: r.yoy_loan_growth for r in months.collect()} == {"2019-01": 0.0, "2019-08": 0.0, "2020-01": 1.0}
     year = ms.evaluate_measures(star, ["yoy_loan_growth"], by=["Year"], filters={"Year": [2020]})
     assert [r.yoy_loan_growth for r in year.collect()] == [pytest.approx(-1 / 3)]
+
+
+def _sorted(frame):
+    return sorted(map(tuple, frame.collect()), key=repr)
+
+
+def test_datasets_behind_the_visuals(spark):
+    """Five loans of three borrowers, one unknown, at two of three branches."""
+    loans = [
+        _loan(1, "Approved", "Default", cust=1, branch=1, risk="High Risk"),
+        _loan(2, "Approved", cust=1, branch=2, amount=30.0, ltype="Auto"),
+        _loan(3, "Rejected", cust=2, branch=1, risk="High Risk"),
+        _loan(4, "Pending", cust=2, branch=1, ltype=None, risk=None),
+        _loan(5, "Approved", cust=9, branch=1, amount=None, risk="Very High Risk"),
+    ]
+    day = dt.date(2020, 2, 1)
+    payments = [(1, 1, 1, 1, day, 10.0, "Paid"), (2, 2, 1, 2, day, 25.0, "Late"), (3, 77, None, None, day, 5.0, "Paid"), (4, 4, 2, 1, day, 2.0, "Missed")]
+    customers = [(1, "A", 700.0, "North", "X"), (2, "B", 600.0, "South", "Y"), (3, "C", 500.0, "East", "Z")]
+    star = _star(spark, loans, payments, customers, [(1, "Main"), (2, "Quay"), (3, "Idle")])
+
+    assert _sorted(d.approval_status_share(star)) == [("Approved", 3, 0.6), ("Pending", 1, 0.2), ("Rejected", 1, 0.2)]
+    assert _sorted(d.state_distribution(star)) == [("North", 2, 1.0, 0.5, 130.0), ("South", 2, 0.0, 0.0, None), (None, 1, 1.0, 0.0, None)]
+    assert _sorted(d.revenue_by_loan_type(star)) == [("Auto", 25.0), ("Home", 10.0), (None, 7.0)]
+    assert _sorted(d.loan_type_by_status(star)) == [("Auto", "Approved", 1), ("Home", "Approved", 2), ("Home", "Rejected", 1), (None, "Pending", 1)]
+    assert _sorted(d.risk_matrix(star)) == [("Auto", "Low Risk", 1), ("Home", "High Risk", 2), ("Home", "Very High Risk", 1), (None, None, 1)]
+    assert _sorted(d.compliance_vs_risk(star)) == [(1, 0.0, 50.0), (2, 0.0, 50.0), (5, 0.0, 50.0)]
+    assert [tuple(r) for r in d.top_branches(star, 2).collect()] == [(2, "Quay", 25.0), (1, "Main", 12.0)]
+    assert _sorted(d.branch_risk_comparison(star)) == [(1, "Main", 0.5, 0.5, 50.0, 3), (2, "Quay", 1.0, 0.0, 50.0, 0), (3, "Idle", 0.0, 0.0, None, 0)]
+    assert _sorted(d.collections_vs_defaults(star)) == [(1, "Main", 12.0, 1), (2, "Quay", 25.0, 0), (3, "Idle", None, 0)]
+
+    scored = spark.createDataFrame([(1, 0.5), (2, 0.25), (3, 0.9), (5, 0.125)], "Loan_ID long, Predicted_Default double")
+    assert _sorted(d.predicted_default_by_state(scored, star)) == [("North", 2, 0.375), (None, 1, 0.125)]
+    assert _sorted(d.loan_detail(scored, star)) == [
+        (1, 100.0, 700.0, 0.0, 0.5), (2, 30.0, 700.0, 0.0, 0.25), (3, 100.0, 600.0, 0.0, None), (4, 100.0, 600.0, 0.0, None), (5, None, None, 0.0, 0.125),
+    ]
