@@ -1,3 +1,6 @@
+from collections import Counter
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,3 +56,36 @@ def test_hosts_full_of_blocked_pages_are_blocked(spark):
     assert (found[300], found[301], len(found)) == ("block", "allow", len(urls))
     assert "Python" not in judged._jdf.queryExecution().toString()
     assert judge_pages(pages.limit(0)).collect() == []
+
+
+def _plain_posterior(outcomes):
+    """Shrink rates from all pages to suffix, domain and host with plain sums."""
+    levels = [lambda h: "", lambda h: h.rsplit(".", 1)[-1], lambda h: ".".join(h.split(".")[-2:]), lambda h: h]
+    bad, pages = zip(*[(Counter(), Counter()) for _ in levels], strict=True)
+    for host, outcome in outcomes:
+        for level, name in enumerate(levels):
+            pages[level][name(host)] += 1
+            bad[level][name(host)] += outcome
+    mean, weight = {"": bad[0][""] / pages[0][""]}, {}
+    for level in (1, 2, 3):
+        parent = {levels[level](h): mean[levels[level - 1](h)] for h, _ in outcomes}
+        beyond = possible = 0.0
+        for group, n in pages[level].items():
+            chance = parent[group] * (1 - parent[group])
+            if n > 1:
+                beyond += n * (bad[level][group] / n - parent[group]) ** 2 - chance
+                possible += (n - 1) * chance
+        share = beyond / possible if possible else 1.0
+        prior = min(max(1 / share - 1, 1.0), 1000.0) if share > 0 else 1000.0
+        weight = {group: n + prior for group, n in pages[level].items()}
+        mean = {group: (bad[level][group] + parent[group] * prior) / weight[group] for group in weight}
+    return {h: (round(m, 9), round((m * (1 - m) / (weight[h] + 1)) ** 0.5, 9)) for h, m in mean.items()}
+
+
+def test_posterior_equals_plain_version(spark):
+    pick = Random(1)
+    hosts = [f"{a}.{b}.{c}" for a in ("www", "shop") for b in "xyz" for c in ("com", "org")]
+    rate = {h: pick.random() for h in hosts}
+    outcomes = [(h, pick.random() < rate[h]) for h in hosts for _ in range(pick.randrange(1, 30))]
+    found = host_reputation(spark.createDataFrame(outcomes, "host string, bad boolean")).collect()
+    assert {r["host"]: (round(r["mean"], 9), round(r["deviation"], 9)) for r in found} == _plain_posterior(outcomes)
