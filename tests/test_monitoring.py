@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendwise.functions.ordering import total_before
 from lendwise.operators import monitoring as mo
-from tests.records import loan, table
+from tests.records import branch, delivered, loan, payment, table
 
 EARLIER = (dt.date(2024, 7, 1), dt.date(2024, 12, 31))
 RECENT = (dt.date(2025, 1, 1), dt.date(2025, 6, 30))
@@ -85,3 +85,39 @@ def test_running_total_of_a_key_that_spans_partitions(spark):
     rows = rows.unionByName(spark.sql("SELECT 'cold' AS k, 5L AS at, 7 AS n"))
     totals = {(r.k, r.at): r.before for r in total_before(rows, "k", "at", "n", "before").collect()}
     assert totals == {("hot", i): 2 * i for i in range(1000)} | {("cold", 5): 0}
+
+
+def test_branch_spikes_stand_out_from_the_past_year(spark):
+    """Branch 1 has 10 delinquent payments of 100 a month, then 25; two loans of branch 2 run for a while."""
+
+    def day(text):
+        return dt.date.fromisoformat(text)
+
+    loans = [loan(1), loan(2, branch=2), loan(3, branch=2), loan(4, branch=2, Approval_Status="Pending"), loan(5, branch=9)]
+    dates = [
+        {"Loan_ID": 2, "Disbursement_Date": day("2023-12-31"), "Maturity_Date": day("2024-02-01"), "Default_Date": None},
+        {"Loan_ID": 3, "Disbursement_Date": day("2024-01-01"), "Maturity_Date": None, "Default_Date": day("2024-03-31")},
+        {"Loan_ID": 4, "Disbursement_Date": day("2023-01-01"), "Maturity_Date": None, "Default_Date": None},
+        {"Loan_ID": 1, "Disbursement_Date": day("2024-02-05"), "Maturity_Date": None, "Default_Date": day("2024-02-20")},
+    ]
+    late = {1: 10, 2: 10, 3: 25, 4: 0}
+    payments = [
+        payment(1000 * month + k, 1, Payment_Date=dt.date(2024, month, 1 + k % 28), Payment_Status="Late" if k < late[month] else "Paid")
+        for month in late
+        for k in range(100)
+    ]
+    found = mo.branch_risk_spikes(
+        delivered(spark, "branches", [branch(1), branch(2)]),
+        delivered(spark, "loans", loans),
+        delivered(spark, "servicing", dates),
+        delivered(spark, "payments", payments + payments[:50] + [payment(1, None), payment(2, 5)]),
+        dt.date(2024, 1, 1),
+        dt.date(2024, 4, 1),
+    )
+    rows = {tuple(r)[:3]: tuple(r)[3:] for r in found.collect()}
+    assert len(rows) == 2 * 2 * 4
+    months = ["2024-01", "2024-02", "2024-03", "2024-04"]
+    assert [rows[1, m, "delinquent"] for m in months] == [(100, 10, None, False), (100, 10, 10.0, False), (100, 25, 10.0, True), (100, 0, 15.0, False)]
+    assert [rows[2, m, "default"] for m in months] == [(1, 0, None, False), (2, 0, 0.0, False), (1, 1, 0.0, False), (0, 0, 0.0, False)]
+    assert {rows[1, m, "default"] for m in months} == {(0, 0, None, False)}
+    assert {rows[2, m, "delinquent"] for m in months} == {(0, 0, None, False)}
