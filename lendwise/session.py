@@ -8,6 +8,9 @@ named by ``lendwise.output.dir`` (or a path passed by the caller).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,9 +44,50 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def is_shared(folder: str, master: str) -> bool:
+    """Whether all machines under ``master`` see ``folder``: a local path serves one machine only."""
+    return master.startswith("local") or ("://" in folder and not folder.startswith("file:"))
+
+
 def shared_root(spark: SparkSession) -> str:
-    """A folder that all machines of the cluster share: the checkpoint folder, else the warehouse."""
-    return (checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    """A folder that all machines of the cluster share: the checkpoint folder, else the warehouse.
+
+    By default the warehouse is a folder on one machine, which is refused on a cluster."""
+    folder = checkpoint_dir(spark)
+    if folder is None:
+        folder = spark.conf.get("spark.sql.warehouse.dir")
+        if not is_shared(folder, spark.sparkContext.master):
+            raise ValueError(f"{folder} is local to one machine; set spark.checkpoint.dir to a folder that the cluster shares")
+    return folder.rstrip("/")
+
+
+class Copies:
+    """The tables that :func:`materialize` has written since :func:`tracked_copies` began."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self.paths = spark, []
+
+    def keep_last(self) -> None:
+        """Delete all of them but the last, which must not be read from the others any more."""
+        *old, last = self.paths
+        for path in old:
+            folder = self._spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self.paths = [last]
+
+
+_tracked: ContextVar[Copies | None] = ContextVar("copies", default=None)
+
+
+@contextmanager
+def tracked_copies(spark: SparkSession) -> Iterator[Copies]:
+    """Track the tables that are materialized inside the ``with`` block, so that it can delete them."""
+    copies = Copies(spark)
+    before = _tracked.set(copies)
+    try:
+        yield copies
+    finally:
+        _tracked.reset(before)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -54,6 +98,8 @@ def materialize(df: DataFrame) -> DataFrame:
     columnar, and the planner knows the table's real size.
     """
     path = f"{shared_root(df.sparkSession)}/lendwise-{uuid.uuid4().hex}"
+    if copies := _tracked.get():
+        copies.paths.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
