@@ -15,7 +15,7 @@ from lendwise.llm.language import keep_identified_documents
 from lendwise.llm.packing import pack_remaining_documents
 from lendwise.llm.simhash import keep_one_per_group
 from lendwise.llm.toxicity import keep_civil_documents
-from lendwise.session import materialize
+from lendwise.session import materialize, tracked_copies
 
 STAGES = [
     ("toxicity", keep_civil_documents),
@@ -27,8 +27,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents table under ``folder``; returns the packed pieces."""
+    """Apply all stages to the documents table under ``folder``; returns the packed pieces.
+
+    What a stage wrote on its way is deleted once its result is stored, as is the result before it."""
     documents = read_corpus_table(spark, folder, "documents")
-    for _, stage in STAGES:
-        documents = materialize(stage(spark, documents, folder))
+    with tracked_copies(spark) as copies:
+        for _, stage in STAGES:
+            documents = materialize(stage(spark, documents, folder))
+            copies.keep_last()
     return documents
