@@ -15,6 +15,10 @@ middle. A bucket whose members are all in one group is done; in the others, the
 other groups, ever more of them at a time, until nothing is left to compare. So a bucket of thousands of near copies
 takes about one comparison per copy, and no link between groups is lost.
 
+Before two sets meet, their parities do: 512 bits, each of which an element turns over. Elements that both sets
+have cancel out, so two parities differ in at most as many bits as the sets differ in elements. Pairs that this rules
+out, which are most of those that fall short of the least similarity, never leave the bucket.
+
 Copies share one set, are told apart by a 64-bit hash of it and take part once.
 
 Defined results: a text with fewer words than a shingle is one shingle; a text without words has no
@@ -25,7 +29,9 @@ their text, whose id they don't decide; such a row is kept only if its group has
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from itertools import repeat
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -41,6 +47,7 @@ SHINGLE_WORDS = 2
 #: Least similarity of linked texts, in percent.
 MIN_PERCENT = 80
 BANDS, BAND_PLACES = 36, 5
+PARITY_LONGS = 8
 _BLOCK = 1 << 16
 
 
@@ -77,23 +84,38 @@ def super_minhash(elements: np.ndarray, places: int) -> np.ndarray:
     return best
 
 
+def parity(elements: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the elements falls on each of 512 places, as signed 64-bit numbers."""
+    places = PARITY_LONGS * 64
+    counts = np.bincount((elements % np.uint64(places)).astype(np.int64), minlength=places)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
+def _may_link(n: Column, other_n: Column, bits: Column, other_bits: Column) -> Column:
+    """False only for sets of ``n`` elements each whose sizes or parities show that they are too unlike."""
+    different = reduce(add, [F.bit_count(bits[i].bitwiseXOR(other_bits[i])) for i in range(PARITY_LONGS)])
+    near = 100 * F.least(n, other_n) >= MIN_PERCENT * F.greatest(n, other_n)
+    return near & ((100 - MIN_PERCENT) * (n + other_n) >= (100 + MIN_PERCENT) * different)
+
+
 def signed(text: Column) -> Column:
-    """A struct of ``n_shingles``, ``set_key`` (hash of the shingle set) and ``buckets``, one per band."""
+    """A struct of ``n_shingles``, ``set_key`` (hash of the shingle set), ``parity`` and ``buckets``, one per band."""
 
-    @F.pandas_udf("n_shingles long, set_key long, buckets array<long>")
+    @F.pandas_udf("n_shingles long, set_key long, parity array<long>, buckets array<long>")
     def sketched(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             found = shingles(text)
             if not len(found):
-                rows.append((0, None, None))
+                rows.append((0, None, None, None))
                 continue
             bands = super_minhash(found, BANDS * BAND_PLACES).reshape(BANDS, BAND_PLACES)
             bucket = np.arange(BANDS, dtype=np.uint64)
             for place in bands.T:
                 bucket = mixed(bucket * np.uint64(31) + place)
-            rows.append((len(found), np.uint64(xxh64_intdigest(found.tobytes())).view(np.int64), bucket.view(np.int64)))
-        return pd.DataFrame(rows, columns=["n_shingles", "set_key", "buckets"]).astype({"set_key": "Int64"})
+            key = np.uint64(xxh64_intdigest(found.tobytes())).view(np.int64)
+            rows.append((len(found), key, parity(found), bucket.view(np.int64)))
+        return pd.DataFrame(rows, columns=["n_shingles", "set_key", "parity", "buckets"]).astype({"set_key": "Int64"})
 
     return sketched(text)
 
@@ -126,34 +148,34 @@ def _undecided(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The ``members`` (``bucket``, ``node``, ``n``) of buckets that hold more than one group, with their ``root``."""
     rooted = materialize(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     groups = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    return materialize(rooted.join(groups.filter("low < high").select("bucket"), "bucket", "left_semi"))
+    return rooted.join(groups.filter("low < high").select("bucket"), "bucket", "left_semi")
 
 
-def grouped_sets(buckets: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def grouped_sets(buckets: DataFrame, parities: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``node`` and ``root``, the smallest node of its group, for all sets that link to others.
 
-    ``buckets`` has ``bucket``, ``node`` and ``n``, the set's size. ``sets_of`` returns ``set_key`` and ``elements``
-    for a table of nodes.
+    ``buckets`` has ``bucket``, ``node`` and ``n``, the set's size; ``parities`` has each ``node`` and its ``parity``.
+    ``sets_of`` returns ``set_key`` and ``elements`` for a table of nodes.
     """
     links = buckets.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     roots = links.toDF("node", "root")
     met = buckets.join(buckets.groupBy("bucket").count(), "bucket").groupBy("node").agg((-F.sum("count")).alias("alone"))
-    waiting, turns = _undecided(buckets.join(met, "node"), roots), 1
+    waiting, turns = materialize(_undecided(buckets.join(met, "node"), roots).join(parities, "node")), 1
     sets = sets_of(waiting.select("node").distinct())
     while waiting.limit(1).count():
         turn = F.row_number().over(Window.partitionBy("bucket").orderBy("alone", "node"))
         leaders = materialize(waiting.withColumn("turn", turn).filter(F.col("turn") <= turns).drop("turn"))
-        near = 100 * F.least("n", "leader_n") >= MIN_PERCENT * F.greatest("n", "leader_n")
+        possible = _may_link(*map(F.col, ("n", "leader_n", "parity", "leader_parity")))
         pairs = (
             waiting.join(leaders.toDF(*[c if c == "bucket" else f"leader_{c}" for c in leaders.columns]), "bucket")
-            .filter((F.col("root") != F.col("leader_root")) & near)
+            .filter((F.col("root") != F.col("leader_root")) & possible)
             .select(F.least("node", "leader_node").alias("a"), F.greatest("node", "leader_node").alias("b"))
             .distinct()
         )
         links = materialize(links.unionByName(confirmed_links(pairs, sets)))
         roots = connected_components(links)
         others = waiting.drop("root").join(leaders.select("bucket", "node"), ["bucket", "node"], "left_anti")
-        waiting, turns = _undecided(others, roots), 8 * turns
+        waiting, turns = materialize(_undecided(others, roots)), 8 * turns
     return roots
 
 
@@ -171,6 +193,7 @@ def near_duplicate_sets(documents: DataFrame) -> DataFrame:
     buckets = first.select(F.col("set_key").alias("node"), F.col("n_shingles").alias("n"), F.explode("buckets").alias("bucket")).distinct()
     roots = grouped_sets(
         buckets.select("bucket", "node", "n"),
+        first.select(F.col("set_key").alias("node"), "parity").dropDuplicates(["node"]),
         lambda nodes: _shingle_sets(documents, firsts.join(nodes, firsts["set_key"] == nodes["node"], "left_semi")),
     )
     rooted = firsts.join(roots, firsts["set_key"] == roots["node"], "left").select("set_key", "doc_id", F.coalesce("root", "set_key").alias("root"))

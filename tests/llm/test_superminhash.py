@@ -4,7 +4,7 @@ from random import Random
 import numpy as np
 
 from lendwise.llm.corpus import mixed
-from lendwise.llm.superminhash import near_duplicate_sets, shingles, super_minhash
+from lendwise.llm.superminhash import near_duplicate_sets, parity, shingles, super_minhash
 
 from .rows import documents, invented, odd_texts
 
@@ -57,6 +57,15 @@ def test_one_bucket_of_unlike_texts_is_compared_to_the_end(spark):
     _check(spark, rows)
 
 
+def test_parities_differ_in_no_more_bits_than_sets_in_elements():
+    for seed in range(60):
+        numbers = mixed(np.arange(seed * 10**6, seed * 10**6 + 40 * seed + 9, dtype=np.uint64))
+        a, b = numbers[: 30 * seed + 5], numbers[3 * seed :]
+        different = int(np.bitwise_count((parity(a) ^ parity(b)).view(np.uint64)).sum())
+        assert different <= len(np.setxor1d(a, b)) and (different - len(np.setxor1d(a, b))) % 2 == 0
+    assert not parity(numbers[:0]).any()
+
+
 def test_signature_estimates_similarity_with_little_variance():
     errors = []
     for seed in range(200):
