@@ -140,10 +140,17 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         pairs.join(sets.select(F.col("set_key").alias("a"), F.col("elements").alias("left")), "a")
         .join(sets.select(F.col("set_key").alias("b"), F.col("elements").alias("right")), "b")
         .filter(100 * common >= MIN_PERCENT * (F.size("left") + F.size("right") - common))
-        .select("a", "b")
+        .select(*pairs.columns)
     )
 
 
+def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` after ``links`` (``a``, ``b``) between roots; a set without a row there is its own root."""
+    joined = connected_components(links)
+    moved = roots.join(joined.toDF("root", "to"), "root", "left").select("node", F.coalesce("to", "root").alias("root"))
+    return materialize(moved.unionByName(joined.join(roots, "node", "left_anti")))
+
+
 def _undecided(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The ``members`` (``bucket``, ``node``, ``n``) of buckets that hold more than one group, with their ``root``."""
     rooted = materialize(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
@@ -157,8 +164,7 @@ def grouped_sets(buckets: DataFrame, parities: DataFrame, sets_of: Callable[[Dat
     ``buckets`` has ``bucket``, ``node`` and ``n``, the set's size; ``parities`` has each ``node`` and its ``parity``.
     ``sets_of`` returns ``set_key`` and ``elements`` for a table of nodes.
     """
-    links = buckets.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    roots = links.toDF("node", "root")
+    roots = buckets.select("node", F.col("node").alias("root")).limit(0)
     met = buckets.join(buckets.groupBy("bucket").count(), "bucket").groupBy("node").agg((-F.sum("count")).alias("alone"))
     waiting, turns = materialize(_undecided(buckets.join(met, "node"), roots).join(parities, "node")), 1
     sets = sets_of(waiting.select("node").distinct())
@@ -169,11 +175,12 @@ def grouped_sets(buckets: DataFrame, parities: DataFrame, sets_of: Callable[[Dat
         pairs = (
             waiting.join(leaders.toDF(*[c if c == "bucket" else f"leader_{c}" for c in leaders.columns]), "bucket")
             .filter((F.col("root") != F.col("leader_root")) & possible)
-            .select(F.least("node", "leader_node").alias("a"), F.greatest("node", "leader_node").alias("b"))
+            .select(*[pick(c, f"leader_{c}") for c in ("node", "root") for pick in (F.least, F.greatest)])
+            .toDF("a", "b", "root_a", "root_b")
             .distinct()
         )
-        links = materialize(links.unionByName(confirmed_links(pairs, sets)))
-        roots = connected_components(links)
+        links = confirmed_links(pairs, sets).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+        roots = _merged(roots, links)
         others = waiting.drop("root").join(leaders.select("bucket", "node"), ["bucket", "node"], "left_anti")
         waiting, turns = materialize(_undecided(others, roots)), 8 * turns
     return roots
