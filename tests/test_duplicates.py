@@ -37,3 +37,10 @@ def test_pairs_equal_comparing_everyone(spark):
         if abs(a["Age"] - b["Age"]) <= 1 and _edits(plain(a["Name"]), plain(b["Name"])) <= 1
     ]
     assert sorted(map(tuple, found)) == sorted(wanted) and len(wanted) > 50
+
+
+def test_the_listed_names_are_never_sent_to_every_machine(spark):
+    """Each borrower is listed many times over, so that a small table makes a large list."""
+    people = delivered(spark, "borrowers", [borrower(i, Name=name) for i, name in enumerate(NAMES)])
+    found = borrower_duplicates(people, delivered(spark, "loans", [loan(1, 0)]))
+    assert "Broadcast" not in found._jdf.queryExecution().sparkPlan().toString()
