@@ -6,7 +6,7 @@ distinct value of the column in one aggregation buffer, which breaks on money co
 Here rows are counted per distinct value, so a value that many rows share is one row afterwards.
 The counts are range-partitioned by value, and the sums per partition tell which partitions hold
 the wanted positions. Only those are sorted and summed up value by value. Columns and groups of
-every size take this same path.
+every size take this same path; for whole columns, approximate quantiles first narrow down the values.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from lendwise.session import materialize
 def _interpolated(values: DataFrame, probabilities: Sequence[float]) -> DataFrame:
     """Exact quantiles of ``_value`` per ``_key`` (a struct, whose NULL fields count as equal).
 
-    Returns ``_key``, ``p`` and ``quantile``; keys without a non-NULL value have no row.
+    Returns ``_key``, ``p``, ``quantile`` and its neighbours ``a`` and ``b``; keys without a non-NULL value have no row.
     """
     counted = values.filter(F.col("_value").isNotNull()).groupBy("_key", "_value").agg(F.count(F.lit(1)).alias("_rows"))
     # Written once: range bounds are sampled anew whenever the partitioning is computed.
@@ -72,22 +72,52 @@ def _interpolated(values: DataFrame, probabilities: Sequence[float]) -> DataFram
     # Interpolated from the nearer neighbour, as NumPy does, for identical results.
     gap, t = F.col("b") - F.col("a"), F.col("t")
     quantile = F.when(t >= 0.5, F.col("b") - gap * (1 - t)).otherwise(F.col("a") + gap * t)
-    return found.select("_key", "p", quantile.alias("quantile"))
+    return found.select("_key", "p", quantile.alias("quantile"), "a", "b")
+
+
+def _between(value: Column, ranges: Sequence[tuple[float, float]]) -> Column:
+    """``value`` where it lies in one of the ascending ``ranges``; all values of each gap become one value of that gap."""
+    kept, end = F.when(value.isNull(), None), None
+    for low, high in ranges:
+        gap = float("-inf") if end is None else end / 2 + low / 2
+        kept, end = kept.when(value < low, gap).when(value <= high, value), high
+    return kept.otherwise(float("inf"))
 
 
 def exact_quantiles(
-    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], accuracy: int = 10_000
 ) -> dict[str, dict[float, float | None]]:
-    """Exact, linearly interpolated quantiles: ``{column: {p: value}}`` (None for no values)."""
-    if not columns:
-        return {}
-    entries = [
-        F.struct(F.struct(F.lit(c).alias("column")).alias("_key"), F.col(c).cast("double").alias("_value"))
-        for c in columns
-    ]
+    """Exact, linearly interpolated quantiles: ``{column: {p: value}}`` (None for no values).
+
+    Approximate quantiles a little below and above each wanted one tell where it lies. The values between these
+    ranges only count as many, so few rows are left to move. Should a quantile not lie in its range, its column is
+    searched in full.
+    """
     result: dict[str, dict[float, float | None]] = {c: dict.fromkeys(probabilities) for c in columns}
-    for row in _interpolated(df.select(F.inline(F.array(*entries))), probabilities).collect():
-        result[row["_key"]["column"]][row["p"]] = row["quantile"]
+    if not columns or not probabilities:
+        return result
+    margin = 4 / accuracy
+    around = {p: (max(p - margin, 0.0), min(p + margin, 1.0)) for p in sorted(probabilities)}
+    near = approximate_quantiles(df, columns, sorted({at for pair in around.values() for at in pair}), accuracy)
+    ranges = {c: {p: (near[c][low], near[c][high]) for p, (low, high) in around.items()} for c in columns}
+
+    def search(names: Sequence[str], narrowed: bool) -> set[str]:
+        """Fill in the quantiles of the columns ``names``; returns those with one outside its range."""
+        entries, outside = [], set()
+        for c in names:
+            value = F.col(c).cast("double")
+            value = _between(value, list(ranges[c].values())) if narrowed else value
+            entries.append(F.struct(F.struct(F.lit(c).alias("column")).alias("_key"), value.alias("_value")))
+        for row in _interpolated(df.select(F.inline(F.array(*entries))), probabilities).collect():
+            c, p = row["_key"]["column"], row["p"]
+            result[c][p] = row["quantile"]
+            if not ranges[c][p][0] <= row["a"] <= row["b"] <= ranges[c][p][1]:
+                outside.add(c)
+        return outside
+
+    filled = [c for c in columns if None not in near[c].values()]
+    if filled and (outside := search(filled, narrowed=True)):
+        search(sorted(outside), narrowed=False)
     return result
 
 

@@ -58,9 +58,10 @@ def master_dataset(
     """One row per cleaned loan with its borrower's ten attributes (NULL without a borrower),
     its payment summary (0 without payments) and the risk features. Branches are not joined."""
     summary = payment_summary(clean_payments)
-    joined = clean_loans.join(
+    # The short summary comes first, so that the borrowers' attributes are not moved again for a second join.
+    joined = clean_loans.join(summary, "Loan_ID", "left").join(
         clean_borrowers.select("Customer_ID", *BORROWER_COLUMNS), "Customer_ID", "left"
-    ).join(summary, "Loan_ID", "left")
+    )
     filled = joined.select(
         *clean_loans.columns,
         *BORROWER_COLUMNS,

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from lendwise.functions import quantiles
 from lendwise.functions.quantiles import exact_quantiles, grouped_exact_quantiles
 from lendwise.plans import cleaning
 from tests.compare import raw_frame
@@ -43,6 +44,23 @@ def test_quantiles_of_columns_and_groups_of_any_size(spark, rows):
     assert {r.p: r.quantile for r in grouped} == expected
 
 
+@pytest.mark.parametrize("misled", [False, True])
+def test_only_values_near_a_quantile_are_moved(spark, monkeypatch, misled):
+    """Few values are searched; if the approximate quantiles were far off, the result is still exact."""
+    searched, search = [], quantiles._interpolated
+
+    def counted(values, probabilities):
+        searched.append(values.distinct().count())
+        return search(values, probabilities)
+
+    monkeypatch.setattr(quantiles, "_interpolated", counted)
+    if misled:
+        monkeypatch.setattr(quantiles, "approximate_quantiles", lambda df, columns, points, accuracy: {c: {p: 7.0 for p in points} for c in columns})
+    df = spark.range(50_001).select(((F.col("id") * 7919) % 50_001).cast("double").alias("v"))
+    assert exact_quantiles(df, ["v"], [0.25, 0.5, 0.75]) == {"v": {0.25: 12_500.0, 0.5: 25_000.0, 0.75: 37_500.0}}
+    assert searched[0] < 500 and len(searched) == (2 if misled else 1)
+
+
 def test_approximate_fences_within_rank_error(spark, odd_dir):
     rows = {(r.Table_Name, r.Column_Name): r for r in cleaning.cleaning_fences_approx(spark, odd_dir).collect()}
     assert len(rows) == 7
