@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lendwise.session import is_shared, materialize, tracked_copies
+from lendwise.session import configure, is_shared, materialize, tracked_copies
 from lendwise.sources.files import path_exists
 
 
@@ -33,3 +33,8 @@ def test_only_tracked_copies_are_deleted(spark):
     assert [path_exists(spark, path) for path in written] == [False, True]
     assert sorted(r.id for r in after.collect()) == [2, 4, 6]
     assert outside.count() == 3 and copies.paths == written[1:]
+
+
+def test_written_tables_are_compact(spark, tmp_path):
+    configure(spark).range(3).write.parquet(f"{tmp_path}/rows")
+    assert list(tmp_path.glob("rows/part-*.zstd.parquet"))
