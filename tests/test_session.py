@@ -38,3 +38,14 @@ def test_only_tracked_copies_are_deleted(spark):
 def test_written_tables_are_compact(spark, tmp_path):
     configure(spark).range(3).write.parquet(f"{tmp_path}/rows")
     assert list(tmp_path.glob("rows/part-*.zstd.parquet"))
+
+
+def test_scan_tasks_stay_small_however_large_a_table_is(spark, tmp_path):
+    # Random numbers don't compress: some 24 MB in row groups of 4 MB, of which one task could read all.
+    numbers = spark.range(3_000_000, numPartitions=1).selectExpr("rand(1) AS x")
+    numbers.write.option("parquet.block.size", 4 << 20).parquet(f"{tmp_path}/numbers")
+    spark.conf.set("spark.sql.files.minPartitionNum", 1)
+    try:
+        assert configure(spark).read.parquet(f"{tmp_path}/numbers").rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
